@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 
@@ -39,6 +40,8 @@ def _norm(v):
         return v
     if isinstance(v, int):
         return float(v)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
     if isinstance(v, float):
         if math.isnan(v):
             return None

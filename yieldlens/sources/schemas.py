@@ -2,7 +2,8 @@
 
 Every source is read by name with one of these schemas; nothing is inferred
 from values, so ids such as ``007`` stay text and money stays an exact
-``decimal(18,6)``.
+``decimal(18,6)``. Arrival times are wall-clock timestamps without a zone, so
+comparisons with a build time do not depend on the session time zone.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampType,
+    TimestampNTZType,
 )
 
 MONEY = DecimalType(18, 6)
@@ -40,7 +41,7 @@ BID_RESPONSES = _schema(
     ("net_imp_paid", MONEY),
     ("total_response_bids", LongType()),
     ("total_impressions", LongType()),
-    ("ingested_at", TimestampType()),
+    ("ingested_at", TimestampNTZType()),
 )
 
 PARTNER_LEDGER = _schema(
@@ -58,7 +59,7 @@ PARTNER_LEDGER = _schema(
     ("revenue_net", MONEY),
     ("total_response_bids", LongType()),
     ("total_impressions", LongType()),
-    ("ingested_at", TimestampType()),
+    ("ingested_at", TimestampNTZType()),
 )
 
 ENRICHED_RESPONSES = _schema(
@@ -71,7 +72,7 @@ ENRICHED_RESPONSES = _schema(
     ("buyer_name", S),
     ("adomain", S),
     ("revenue", MONEY),
-    ("ingested_at", TimestampType()),
+    ("ingested_at", TimestampNTZType()),
 )
 
 DEMAND_DAILY = _schema(
@@ -85,7 +86,7 @@ DEMAND_DAILY = _schema(
     ("channel_id", S),
     ("revenue_gross", MONEY),
     ("total_impressions", LongType()),
-    ("ingested_at", TimestampType()),
+    ("ingested_at", TimestampNTZType()),
 )
 
 BIDDER_LOOKUP = _schema(
