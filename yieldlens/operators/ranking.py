@@ -3,7 +3,9 @@
 Windows here run over aggregated rows (one row per brand or deal), never over
 raw facts. Where only the first K entities of a group can matter, the plan
 filters ``row_number() <= K`` so Spark inserts a group limit before the
-shuffle and a hot group never sends more than K rows per map task.
+shuffle and a hot group never sends more than K rows per map task. Sides
+derived inside a plan (group totals, head sets) carry no broadcast hint:
+adaptive execution measures them at run time and broadcasts them when small.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from yieldlens.operators.joins import broadcast_if_small, join_null_safe
+from yieldlens.operators.joins import join_null_safe
 
 
 def _share(value: float) -> Column:
@@ -61,8 +63,9 @@ def head_entities(entities: DataFrame, group_keys: Sequence[str], entity_keys: S
     ranked = entities.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
     running = Window.partitionBy(*group_keys).orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = ranked.withColumn("through", F.sum(total).over(running))
+    # One row per group; adaptive execution broadcasts it at run time when it is small.
     totals = entities.groupBy(*group_keys).agg(F.sum(total).alias("_group_total"))
-    ranked = join_null_safe(ranked, broadcast_if_small(totals), list(group_keys), "inner")
+    ranked = join_null_safe(ranked, totals, list(group_keys), "inner")
     keep = (F.col("rank") <= min_n) | ((F.col("rank") <= max_n) & (F.col("through") <= _share(coverage) * F.col("_group_total")))
     return ranked.filter(keep).select(*group_keys, *entity_keys, "rank", "through")
 

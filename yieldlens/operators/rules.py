@@ -72,9 +72,23 @@ def _prefix_case(col: Column, rules: list[tuple[str, str]]) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+def _prefix_rows(product_rules: DataFrame) -> list:
+    """The prefix rules, read once per plan and input files (a bounded configuration table)."""
+    key = (product_rules.sparkSession.sparkContext.applicationId, product_rules.semanticHash(),
+           tuple(sorted(product_rules.inputFiles())))
+    rows = _PREFIX_CACHE.get(key)
+    if rows is None:
+        rows = product_rules.select("product_prefix", "business_line").limit(PREFIX_RULES_INLINE_MAX + 1).collect()
+        _PREFIX_CACHE[key] = rows
+    return rows
+
+
+_PREFIX_CACHE: dict[tuple, list] = {}
+
+
 def attach_product_line(df: DataFrame, product_rules: DataFrame, product_col: str = "product_type", out_col: str = "business_line") -> DataFrame:
     """Own business line from the first case-sensitive product-type prefix that matches; NULL if none."""
-    rows = product_rules.select("product_prefix", "business_line").limit(PREFIX_RULES_INLINE_MAX + 1).collect()
+    rows = _prefix_rows(product_rules)
     if len(rows) <= PREFIX_RULES_INLINE_MAX:
         rules = [(r["product_prefix"], r["business_line"]) for r in rows if r["product_prefix"] is not None]
         return df.withColumn(out_col, _prefix_case(F.col(product_col), rules))

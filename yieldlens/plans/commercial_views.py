@@ -19,6 +19,11 @@ from yieldlens.operators.rules import attach_line_rules, merged_line
 LEVELS = {0: "leaf", 1: "group", 6: "product", 7: "total"}
 
 
+def level_id():
+    """Which of DSP, connection and product a grouping set rolls up, as bits 4, 2 and 1."""
+    return F.grouping("dsp_group_name") * 4 + F.grouping("connection_type") * 2 + F.grouping("product")
+
+
 def commercial_subtotals(commercial: DataFrame) -> DataFrame:
     """Revenue and impressions at leaf, DSP-connection group, product and grand-total level per quarter.
 
@@ -30,8 +35,7 @@ def commercial_subtotals(commercial: DataFrame) -> DataFrame:
     keys = ["dsp_group_name", "connection_type", "product", "quarter"]
     sets = df.groupingSets(
         [keys, ["dsp_group_name", "connection_type", "quarter"], ["product", "quarter"], ["quarter"]], *keys
-    ).agg(F.grouping_id("dsp_group_name", "connection_type", "product").alias("_gid"),
-          F.sum(cents("rev_gross")).alias("_rev"), F.sum("impressions").alias("_imps"))
+    ).agg(level_id().alias("_gid"), F.sum(cents("rev_gross")).alias("_rev"), F.sum("impressions").alias("_imps"))
     level = F.create_map(*[x for k, v in LEVELS.items() for x in (F.lit(k), F.lit(v))])[F.col("_gid")]
     return sets.select(level.alias("level"), *keys, F.col("_rev").cast("double").alias("rev_gross"),
                        F.col("_imps").cast("long").alias("impressions"))
@@ -86,7 +90,7 @@ def commercial_pivot(commercial: DataFrame, line_rules: DataFrame, as_of: dt.dat
         [[*keys, "column"], keys, [*group, "column"], group, ["product", "column"], ["product"], ["column"], []],
         *keys, "column",
     ).agg(
-        F.grouping_id(*keys).alias("_gid"),
+        level_id().alias("_gid"),
         F.grouping("column").alias("_all_columns"),
         F.sum(cents("rev_gross")).alias("revenue"),
         F.sum("impressions").cast("decimal(38,2)").alias("impressions"),

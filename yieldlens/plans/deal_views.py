@@ -19,7 +19,7 @@ from yieldlens.config import DEFAULT
 from yieldlens.functions.cleaning import blank_to_empty, cents, fill_missing, growth
 from yieldlens.functions.periods import add_months, quarter_complete
 from yieldlens.operators.filters import apply_selection, search_predicate
-from yieldlens.operators.joins import broadcast_if_small, join_null_safe
+from yieldlens.operators.joins import join_null_safe
 from yieldlens.operators.ranking import head_entities, page_rows
 
 DEAL_KEYS = ["account", "ad_name", "deal_id"]
@@ -72,21 +72,28 @@ def quarter_axis(mart: DataFrame) -> list[dt.date]:
     return [r[0] for r in mart.select("quarter").distinct().orderBy("quarter").collect() if r[0] is not None]
 
 
-def period_variation(deals: DataFrame, as_of: dt.date = DEFAULT.as_of, axis: list[dt.date] | None = None) -> DataFrame:
+def axis_frame(mart: DataFrame) -> DataFrame:
+    """The mart's quarter axis as a DataFrame: each quarter with the previous axis quarter and the
+    quarter a year earlier when that one is on the axis.
+
+    It stays inside the plan, so the mart is computed once for both the axis and the view.
+    """
+    quarters = mart.filter(F.col("quarter").isNotNull()).select("quarter").distinct()
+    # The axis holds one row per quarter, so the ordered window covers a handful of rows.
+    with_prev = quarters.withColumn("prev_q", F.lag("quarter").over(Window.orderBy("quarter")))
+    year = quarters.select(F.col("quarter").alias("year_q"))
+    return with_prev.join(year, F.add_months(with_prev["quarter"], -12) == year["year_q"], "left")
+
+
+def period_variation(deals: DataFrame, as_of: dt.date = DEFAULT.as_of, axis: DataFrame | None = None) -> DataFrame:
     """QoQ and YoY revenue change per DSP and axis quarter.
 
     A complete quarter compares its full sum with the DSP's sum in the
     previous axis quarter and in the quarter a year earlier (if on the axis).
-    The open quarter compares the day-matched QTD sums instead.
+    The open quarter compares the day-matched QTD sums instead. The axis is
+    that of ``deals`` unless another mart's axis is given.
     """
-    spark = deals.sparkSession
-    axis = axis if axis is not None else quarter_axis(deals)
-    on_axis = set(axis)
-    pairs = [
-        (q, axis[i - 1] if i > 0 else None, add_months(q, -12) if add_months(q, -12) in on_axis else None)
-        for i, q in enumerate(axis)
-    ]
-    pair_df = spark.createDataFrame(pairs, "quarter date, prev_q date, year_q date")
+    pair_df = axis if axis is not None else axis_frame(deals)
     df = deals.select(fill_missing("advertiser", ("", "nan")).alias("dsp_group_name"), "quarter", "rev_gross", "rev_qtd_current",
                       "rev_qtd_prev_qtd", "rev_qtd_prev_year")
     per_q = df.groupBy("dsp_group_name", "quarter").agg(F.sum(cents("rev_gross")).alias("s"))
@@ -95,7 +102,7 @@ def period_variation(deals: DataFrame, as_of: dt.date = DEFAULT.as_of, axis: lis
         F.sum(cents("rev_qtd_prev_qtd")).alias("qp"),
         F.sum(cents("rev_qtd_prev_year")).alias("qy"),
     )
-    rows = per_q.join(F.broadcast(pair_df), "quarter", "inner")
+    rows = per_q.join(pair_df, "quarter", "inner")
     prev = per_q.select("dsp_group_name", F.col("quarter").alias("prev_q"), F.col("s").alias("s_prev"))
     year = per_q.select("dsp_group_name", F.col("quarter").alias("year_q"), F.col("s").alias("s_year"))
     rows = rows.join(prev, ["dsp_group_name", "prev_q"], "left").join(year, ["dsp_group_name", "year_q"], "left")
@@ -114,7 +121,8 @@ def period_variation(deals: DataFrame, as_of: dt.date = DEFAULT.as_of, axis: lis
     )
 
 
-def _deal_keyed(deals: DataFrame) -> DataFrame:
+def deal_keyed(deals: DataFrame) -> DataFrame:
+    """Mart rows with the deal keys (account, name, id) merged: NULL and '' become ''."""
     return deals.select(*[blank_to_empty(k).alias(k) for k in DEAL_KEYS], *[c for c in deals.columns if c not in DEAL_KEYS])
 
 
@@ -123,12 +131,12 @@ def first_dsp(deals: DataFrame) -> DataFrame:
     (then advertiser ascending, NULL last)."""
     order = F.struct(F.col("quarter"), (-cents("rev_gross")).alias("neg_rev"), F.col("advertiser").isNull().alias("adv_null"),
                      F.col("advertiser"))
-    return _deal_keyed(deals).groupBy(*DEAL_KEYS).agg(F.min_by("advertiser", order).alias("first_dsp"))
+    return deal_keyed(deals).groupBy(*DEAL_KEYS).agg(F.min_by("advertiser", order).alias("first_dsp"))
 
 
 def deal_overview(deals: DataFrame) -> DataFrame:
     """Per deal (account, name, id; NULL and '' merged): quarter rows and a total row with QTD growth."""
-    keyed = _deal_keyed(deals)
+    keyed = deal_keyed(deals)
     sets = keyed.groupingSets([[*DEAL_KEYS, "quarter"], DEAL_KEYS], *DEAL_KEYS, "quarter").agg(
         F.grouping_id().alias("_gid"),
         F.sum(cents("rev_gross")).alias("_rev"),
@@ -184,7 +192,7 @@ def deal_page(overview: DataFrame, page: int = 3, size: int = 50) -> DataFrame:
 
 def deal_metrics(deals: DataFrame) -> DataFrame:
     """Five metric rows per deal and quarter and in total; ratios from the sums of the same cell."""
-    keyed = _deal_keyed(deals)
+    keyed = deal_keyed(deals)
     sets = keyed.groupingSets([[*DEAL_KEYS, "quarter"], DEAL_KEYS], *DEAL_KEYS, "quarter").agg(
         F.sum(cents("rev_gross")).alias("_rev"),
         F.sum("impressions").alias("_imps"),
@@ -204,7 +212,7 @@ def deal_metrics(deals: DataFrame) -> DataFrame:
 def dsp_any_row_deals(deals: DataFrame, dsps: Iterable[str] = ("Avrelo",)) -> DataFrame:
     """Deals with any row of a selected DSP, keeping all their revenue (older selection rule)."""
     values = sorted(set(dsps))
-    keyed = _deal_keyed(deals)
+    keyed = deal_keyed(deals)
     agg = keyed.groupBy(*DEAL_KEYS).agg(
         F.max(F.col("advertiser").isin(*values).cast("int")).alias("_hit"),
         F.sum(cents("rev_gross")).alias("_rev"),
@@ -237,16 +245,16 @@ def dsp_menu_legacy(deals: DataFrame, oa: DataFrame) -> DataFrame:
     )
 
 
-def open_auction_overview(oa: DataFrame, axis: list[dt.date]) -> DataFrame:
+def open_auction_overview(oa: DataFrame, axis_mart: DataFrame) -> DataFrame:
     """Per open-auction deal name: revenue per axis quarter, a total over all quarters, and QTD growth.
 
-    The axis comes from the deals mart, so the total can exceed the quarter columns.
+    The axis is the quarters of ``axis_mart`` (the deals mart), so the total
+    can exceed the quarter columns.
     """
-    spark = oa.sparkSession
     df = oa.select(fill_missing("ad_name").alias("ad_name"), "quarter", "rev_gross", *[c for c in oa.columns if c.startswith("rev_qtd")])
-    axis_df = spark.createDataFrame([(q,) for q in axis], "quarter date")
+    axis_df = axis_mart.filter(F.col("quarter").isNotNull()).select("quarter").distinct()
     per_q = (
-        df.join(F.broadcast(axis_df), "quarter", "left_semi")
+        df.join(axis_df, "quarter", "left_semi")
         .groupBy("ad_name", "quarter")
         .agg(F.sum(cents("rev_gross")).alias("_rev"))
         .select("ad_name", "quarter", _dbl("_rev").alias("revenue"),
@@ -274,7 +282,7 @@ def deal_head_tail(deals: DataFrame, min_deals: int = 25, coverage: float = 0.99
     df = deals.select("advertiser", "quarter", "ad_name", "deal_id", cents("rev_gross").alias("rev"))
     entities = df.groupBy("advertiser", "ad_name", "deal_id").agg(F.sum("rev").alias("total"))
     head = head_entities(entities, ["advertiser"], ["ad_name", "deal_id"], "total", min_deals, coverage, max_deals)
-    head = broadcast_if_small(head.select("advertiser", "ad_name", "deal_id", F.lit(True).alias("_head")))
+    head = head.select("advertiser", "ad_name", "deal_id", F.lit(True).alias("_head"))
     flagged = join_null_safe(df, head, ["advertiser", "ad_name", "deal_id"], "left")
     is_head = F.coalesce(F.col("_head"), F.lit(False))
     head_rows = (

@@ -2,7 +2,8 @@
 
 Stored marts and snapshots live under one shared folder that every executor
 can reach. It is taken from the session: ``yieldlens.store.dir`` if set, else a
-folder under ``spark.checkpoint.dir``. Local sessions (tests, benchmarks) set
+folder under ``spark.checkpoint.dir``, else a folder under the session's
+warehouse directory. Local sessions (tests, benchmarks) set
 ``spark.checkpoint.dir`` themselves when it is unset.
 """
 
@@ -67,6 +68,9 @@ def storage_root(spark: SparkSession) -> str:
     ckpt = _conf(spark, CHECKPOINT_CONF)
     if ckpt:
         return os.path.join(ckpt, "yieldlens-store")
+    warehouse = _conf(spark, "spark.sql.warehouse.dir")
+    if warehouse:
+        return os.path.join(warehouse, "yieldlens-store")
     raise RuntimeError(
         f"no shared folder configured: set {STORE_CONF} or {CHECKPOINT_CONF} to a location all executors can reach"
     )

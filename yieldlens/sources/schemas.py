@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     BooleanType,
     DateType,
     DecimalType,
+    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -26,6 +27,24 @@ def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
+_SIMPLE_TYPES = {
+    "string": StringType(),
+    "date": DateType(),
+    "double": DoubleType(),
+    "bigint": LongType(),
+    "boolean": BooleanType(),
+}
+
+
+def columns_schema(spec: str) -> StructType:
+    """A nullable schema from ``"name type, name type"`` with simple types; needs no Spark session."""
+    fields = []
+    for part in spec.split(","):
+        name, dtype = part.split()
+        fields.append(StructField(name, _SIMPLE_TYPES[dtype], True))
+    return StructType(fields)
+
+
 S = StringType()
 
 BID_RESPONSES = _schema(
