@@ -13,6 +13,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StructField, StructType
 
 from yieldlens.config import DEFAULT, Calendar
 from yieldlens.plans import (
@@ -316,7 +317,7 @@ def dated_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     root = report_store(spark, source_dir, "snapshots", "weekly_revenue")
     for day in (dt.date(2026, 8, 6), dt.date(2026, 8, 7)):
         write_dated_snapshot(marts.weekly_revenue(src, Calendar(as_of=day)), root, day)
-    schema = builds.MART_SCHEMAS["weekly_revenue"].add("snapshot_date", "date")
+    schema = StructType([*builds.MART_SCHEMAS["weekly_revenue"].fields, StructField("snapshot_date", DateType())])
     return read_latest_snapshot(spark, root, schema)
 
 
