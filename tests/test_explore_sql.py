@@ -19,6 +19,7 @@ QUERIES = {
     "bidder_lookup_conflicts": checks.bidder_lookup_conflicts,
     "correction_quarters": checks.correction_quarters,
     "deal_lifecycle": checks.deal_lifecycle,
+    "late_revenue_share": checks.late_revenue_share,
 }
 
 
@@ -44,3 +45,11 @@ def test_repeated_dimensions_collapse(spark):
     src = Sources(spark, data_dir("sf0.001"))
     assert explore.all_dsp_table(src, "dsp_group_name", "dsp_group_name").columns == ["month", "dsp_group_name", "revenue"]
     assert explore.time_evolution_table(src, dim1="account", dim2="account").columns == ["period", "account", "revenue"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_rows_agree_with_correction_quarters(spark, folder):
+    src = Sources(spark, data_dir(folder))
+    late = {(r["table_name"], r["quarter"]): r["late_rows"] for r in checks.late_revenue_share(src).collect() if r["late_rows"]}
+    fresh = {(r["table_name"], r["quarter"]): r["new_rows"] for r in checks.correction_quarters(src).collect()}
+    assert late == fresh

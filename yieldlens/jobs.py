@@ -128,6 +128,10 @@ def correction_quarters(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.correction_quarters(_src(spark, source_dir))
 
 
+def late_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.late_revenue_share(_src(spark, source_dir))
+
+
 def deal_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.deal_lifecycle(_src(spark, source_dir))
 

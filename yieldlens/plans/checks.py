@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldlens.functions.cleaning import money
+from yieldlens.functions.cleaning import money, usd_from_thousandths
 from yieldlens.functions.periods import quarter_of
 from yieldlens.plans.marts import deal_history
 from yieldlens.sources.schemas import FACT_TABLES
@@ -55,6 +55,51 @@ def correction_quarters(src: Sources, since: dt.datetime = DEFAULT_SINCE, tables
     )
 
 
+# USD revenue of one row of each fact table.
+FACT_REVENUE = {
+    "bid_responses": lambda: usd_from_thousandths("net_imp_paid"),
+    "partner_ledger": lambda: F.col("revenue"),
+    "enriched_responses": lambda: F.col("revenue"),
+    "demand_daily": lambda: F.col("revenue_gross"),
+}
+
+
+def late_revenue_share(src: Sources, since: dt.datetime = DEFAULT_SINCE, tables=FACT_TABLES) -> DataFrame:
+    """How much of each fact table's quarter arrived since the previous build.
+
+    Per table and quarter of the row date: all rows and their revenue, the rows
+    ingested at or after ``since`` and their revenue, the late share of the
+    quarter's revenue (NULL when the quarter's revenue is 0), and the largest
+    delay in days between a late row's date and its arrival. A correction run
+    sized by this reads only the quarters with late rows. Each table is read
+    once, with the late sums taken beside the totals in the same aggregation.
+    """
+    parts = []
+    for t in tables:
+        late = F.col("ingested_at") >= ntz(since)
+        parts.append(src.table(t).select(
+            F.lit(t).alias("table_name"), "date", late.alias("_late"), FACT_REVENUE[t]().cast("decimal(38,9)").alias("_rev"),
+            F.date_diff(F.to_date("ingested_at"), F.col("date")).alias("_delay"),
+        ))
+    rows = reduce(DataFrame.unionByName, parts)
+    agg = rows.groupBy("table_name", quarter_of("date").alias("quarter")).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if("_late").alias("_late_rows"),
+        F.coalesce(F.sum("_rev"), F.lit(0)).alias("_all"),
+        F.coalesce(F.sum(F.when(F.col("_late"), F.col("_rev"))), F.lit(0)).alias("_new"),
+        F.max(F.when(F.col("_late"), F.col("_delay"))).alias("max_days_late"),
+    )
+    return agg.select(
+        "table_name", "quarter",
+        F.col("_rows").cast("long").alias("rows"),
+        F.col("_late_rows").cast("long").alias("late_rows"),
+        money("_all").alias("revenue"),
+        money("_new").alias("late_revenue"),
+        F.when(F.col("_all") != 0, F.col("_new").cast("double") / F.col("_all").cast("double")).alias("late_share"),
+        F.col("max_days_late").cast("int").alias("max_days_late"),
+    )
+
+
 def deal_lifecycle(src: Sources) -> DataFrame:
     """First and last date, distinct active days, rows and revenue of every ledger deal name."""
     hist = deal_history(src.partner_ledger.select("deal_name", "date", "business_line", "dsp_group_name", "account", "revenue", "deal_id"))
