@@ -53,7 +53,8 @@ def head_entities(entities: DataFrame, group_keys: Sequence[str], entity_keys: S
     that crosses the line is tail. Only the first ``max(min_n, max_n)`` ranks
     can be head, so that many rows per group are ranked at most.
 
-    Returns group keys, entity keys, ``rank`` and ``through`` of head entities.
+    Returns group keys, entity keys, the entity's ``total``, ``rank`` and
+    ``through`` of head entities.
     """
     if not 0 < coverage <= 1:
         raise ValueError("coverage must be in (0, 1]")
@@ -67,7 +68,7 @@ def head_entities(entities: DataFrame, group_keys: Sequence[str], entity_keys: S
     totals = entities.groupBy(*group_keys).agg(F.sum(total).alias("_group_total"))
     ranked = join_null_safe(ranked, totals, list(group_keys), "inner")
     keep = (F.col("rank") <= min_n) | ((F.col("rank") <= max_n) & (F.col("through") <= _share(coverage) * F.col("_group_total")))
-    return ranked.filter(keep).select(*group_keys, *entity_keys, "rank", "through")
+    return ranked.filter(keep).select(*group_keys, *entity_keys, total, "rank", "through")
 
 
 def top_n_keys(df: DataFrame, key: Column, measure: str, n: int) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "yieldlens.store.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -78,3 +78,29 @@ def storage_root(spark: SparkSession) -> str:
 
 def store_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(storage_root(spark), *parts)
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The session's reliable checkpoint folder.
+
+    It is ``spark.checkpoint.dir`` when the cluster names one. When it does
+    not, a folder under the shared store is set as the checkpoint folder.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = _conf(spark, CHECKPOINT_CONF) or os.path.join(storage_root(spark), "checkpoints")
+    sc.setCheckpointDir(folder)
+    return folder
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For an intermediate that several branches of one plan read (an aggregate
+    far smaller than its inputs), so the inputs are scanned once and a lost
+    executor recomputes nothing upstream of the checkpoint.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
