@@ -29,7 +29,7 @@ from yieldlens.plans import (
     marts,
     report_views,
 )
-from yieldlens.session import store_path
+from yieldlens.session import materialize, store_path
 from yieldlens.sources.snapshots import (
     read_csv_snapshot,
     read_latest_snapshot,
@@ -136,10 +136,18 @@ def deal_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.deal_lifecycle(_src(spark, source_dir))
 
 
-# Views over freshly computed marts.
+# Views over freshly computed marts. The deals and brand marts resolve every
+# response row, and their views read the mart in several branches (quarter and
+# total rows, rankings joined back, axes), so those two marts are computed once
+# into the checkpoint folder and the branches read that copy. The other marts
+# are cheap to recompute, and a checkpoint would cost more than it saves.
 
 def _deals(spark, source_dir):
-    return marts.consolidated_deals(_src(spark, source_dir))
+    return materialize(marts.consolidated_deals(_src(spark, source_dir)))
+
+
+def _brands(spark, source_dir):
+    return materialize(marts.brand_coverage(_src(spark, source_dir)))
 
 
 def _splice(src: Sources, cal: Calendar = DEFAULT) -> DataFrame:
@@ -189,7 +197,7 @@ def dsp_any_row_deals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dsp_menu_legacy(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
-    return deal_views.dsp_menu_legacy(marts.consolidated_deals(src), marts.open_auction(src))
+    return deal_views.dsp_menu_legacy(materialize(marts.consolidated_deals(src)), marts.open_auction(src))
 
 
 def open_auction_overview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -235,11 +243,11 @@ def brand_dsp_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def brand_overview(spark: SparkSession, source_dir: str) -> DataFrame:
-    return brand_views.brand_overview(marts.brand_coverage(_src(spark, source_dir)), "Avrelo")
+    return brand_views.brand_overview(_brands(spark, source_dir), "Avrelo")
 
 
 def brand_top_n(spark: SparkSession, source_dir: str) -> DataFrame:
-    return brand_views.brand_top_n(marts.brand_coverage(_src(spark, source_dir)), 50)
+    return brand_views.brand_top_n(_brands(spark, source_dir), 50)
 
 
 def splice_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
