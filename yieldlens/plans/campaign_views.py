@@ -34,13 +34,27 @@ def splice_monthly(baseline: DataFrame, followup: DataFrame, cal: Calendar = DEF
     return baseline.unionByName(followup.filter(F.col("month") >= F.lit(cal.cutover)))
 
 
-def _segment_monthly(splice: DataFrame, segments: list[str], cal: Calendar) -> DataFrame:
-    """Monthly sums per tracked line and segment values (NULL and '' merged), with their id arrays."""
+def _tracked(splice: DataFrame, segments: list[str], cal: Calendar) -> DataFrame:
+    """Rows of the tracked lines with the segment values merged (NULL and '' become '')."""
     df = splice.filter(F.col("business_line").isin(*cal.vocab.tracked_lines))
-    return df.groupBy("business_line", *[blank_to_empty(s).alias(s) for s in segments], "month").agg(
-        F.sum(cents("revenue")).alias("m_rev"),
-        F.flatten(F.collect_list(split_id_list("deal_ids"))).alias("m_ids"),
-    )
+    return df.select("business_line", *[blank_to_empty(s).alias(s) for s in segments], "month", "revenue", "deal_ids")
+
+
+def _segment_monthly(splice: DataFrame, segments: list[str], cal: Calendar) -> DataFrame:
+    """Monthly revenue sums per tracked line and segment values."""
+    return _tracked(splice, segments, cal).groupBy("business_line", *segments, "month").agg(
+        F.sum(cents("revenue")).alias("m_rev"))
+
+
+def _segment_ids(splice: DataFrame, segments: list[str], cal: Calendar) -> DataFrame:
+    """Each tracked segment's cleaned deal ids, distinct, sorted and joined by ', '.
+
+    The ids are de-duplicated by a distributed distinct before they are
+    gathered, so a large segment (a DSP with many deals) gathers each id once.
+    """
+    keys = ["business_line", *segments]
+    ids = _tracked(splice, segments, cal).select(*keys, F.explode(split_id_list("deal_ids")).alias("_id")).distinct()
+    return ids.groupBy(*keys).agg(F.array_join(F.array_sort(F.collect_list("_id")), ", ").alias("deal_ids"))
 
 
 def reactivation_candidates(splice: DataFrame, segments: Sequence[str] = ("deal_name",), cal: Calendar = DEFAULT) -> DataFrame:
@@ -50,8 +64,9 @@ def reactivation_candidates(splice: DataFrame, segments: Sequence[str] = ("deal_
     agg = monthly.groupBy("business_line", *segs).agg(
         F.max(F.when(F.col("month") < F.lit(cal.peak_end), F.col("m_rev"))).alias("_peak"),
         F.sum(F.when(F.col("month") == F.lit(cal.anchor_month), F.col("m_rev"))).alias("_anchor"),
-        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("m_ids")))), ", ").alias("deal_ids"),
     )
+    ids = _segment_ids(splice, segs, cal)
+    agg = agg.join(ids, ["business_line", *segs], "left").withColumn("deal_ids", F.coalesce(F.col("deal_ids"), F.lit("")))
     peak = F.greatest(F.coalesce(F.col("_peak"), F.lit(0)), F.lit(0))
     anchor = F.coalesce(F.col("_anchor"), F.lit(0))
     return agg.select("business_line", *segs, peak.alias("_p"), anchor.alias("_a"), "deal_ids").select(
