@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlens.llm import packing, segment_bpe, token_counts, token_files
+from yieldlens.llm import exact_index, packing, quality_rules, segment_bpe, token_counts, token_files
 from yieldlens.llm.pieces import tokenizer_file
 from yieldlens.session import store_path
 
@@ -47,6 +47,17 @@ def stored_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measures, quality probability and verdict of every document."""
+    return quality_rules.judge(documents(spark, source_dir))
+
+
+def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of equal texts of every document, and which document of it stays."""
+    folder = store_path(spark, "exact-index", uuid.uuid4().hex)
+    return exact_index.exact_groups(documents(spark, source_dir), folder)
+
+
 def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count of every document, and whether it exceeds 4096 tokens."""
     return token_counts.count_tokens(documents(spark, source_dir), tokenizer_file("piece_bpe_32k.model"))

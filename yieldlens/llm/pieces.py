@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 
 #: Distinct pieces that a worker remembers before it starts afresh.
 CACHE_PIECES = 400_000
@@ -23,6 +24,29 @@ BLOCK_CHARS = 1_000_000
 
 #: In byte-level BPE, a blank followed by a visible character always opens a new word.
 WORD_START = re.compile(r" (?=\S)")
+#: Words of byte-level BPE: English contractions, letters, digits, other signs, white space.
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
+def byte_letters() -> list[str]:
+    """The letter that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves; the others take the code
+    points from 256 on, in order.
+    """
+    spare = iter(range(256, 512))
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return [chr(b) if b in visible else chr(next(spare)) for b in range(256)]
+
+
+def split_words(piece: str) -> list[str]:
+    """The words of a piece; most pieces are letters, perhaps with a full stop or comma behind."""
+    letters = piece[1:] if piece[0] == " " else piece
+    if letters.isalpha():
+        return [piece]
+    if letters[-1:] in (".", ",") and letters[:-1].isalpha():
+        return [piece[:-1], piece[-1]]
+    return WORDS.findall(piece)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,15 +68,15 @@ def text_blocks(texts: Iterable[str | None], chars: int = BLOCK_CHARS) -> Iterat
 
 
 class PieceEncoder:
-    """Token ids of whole texts, from a function that encodes short pieces.
+    """Token ids of whole texts, from a function that encodes single words.
 
-    ``encode_new`` takes distinct pieces and returns the ids of each.
     ``special`` maps strings with an id of their own to that id; a text is
     split at them before anything else.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[list[int]]], special: dict[str, int]):
-        self.encode_new = encode_new
+    def __init__(self, encode_word: Callable[[str], list[int]], special: dict[str, int]):
+        self.encode_word = encode_word
+        self.words: dict[str, bytes] = {}
         self.special = {text: np.array([i], "<u4").tobytes() for text, i in special.items()}
         longest_first = sorted(special, key=len, reverse=True)
         self.at_special = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if special else None
@@ -60,9 +84,14 @@ class PieceEncoder:
         self.tails: dict[str, bytes] = {}
 
     def _learn(self, known: dict[str, bytes], wanted: set[str], prefix: str) -> None:
-        new = [p for p in wanted if p not in known]
-        for piece, ids in zip(new, self.encode_new([prefix + p for p in new]), strict=True):
-            known[piece] = np.array(ids, "<u4").tobytes()
+        words = self.words
+        for piece in wanted - known.keys():
+            found = []
+            for word in split_words(prefix + piece) if prefix + piece else ():
+                if word not in words:
+                    words[word] = np.array(self.encode_word(word), "<u4").tobytes()
+                found.append(words[word])
+            known[piece] = b"".join(found)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -72,6 +101,8 @@ class PieceEncoder:
             parts.append([s if s in self.special else WORD_START.split(s) for s in segments if s])
         if len(self.heads) + len(self.tails) > CACHE_PIECES:
             self.heads, self.tails = {}, {}
+        if len(self.words) > CACHE_PIECES:
+            self.words = {}
         cut = [s for segments in parts for s in segments if isinstance(s, list)]
         self._learn(self.heads, {s[0] for s in cut}, "")
         self._learn(self.tails, {p for s in cut for p in s[1:]}, " ")
@@ -101,17 +132,15 @@ _LOADED: dict[str, PieceEncoder] = {}
 def library_encoder(path: str) -> PieceEncoder:
     """Encoder of a byte-level BPE file of the tokenizers library, loaded once per process."""
     if path not in _LOADED:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        model = Tokenizer.from_file(path).model
+        letters = dict(enumerate(byte_letters()))
 
-        def encode_new(pieces: list[str]) -> list[list[int]]:
-            return [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        def encode_word(word: str) -> list[int]:
+            return [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(letters))]
 
-        _LOADED[path] = PieceEncoder(encode_new, special_ids(path))
+        _LOADED[path] = PieceEncoder(encode_word, special_ids(path))
     return _LOADED[path]
 
 

@@ -13,26 +13,10 @@ import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldlens.llm.pieces import CACHE_PIECES, PieceEncoder, ids_column, special_ids, text_blocks
-
-#: Words of byte-level BPE: English contractions, letters, digits, other signs, white space.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
-
-def byte_letters() -> list[str]:
-    """The letter that stands for each byte in a byte-level vocabulary.
-
-    Visible Latin-1 characters stand for themselves; the others take the code
-    points from 256 on, in order.
-    """
-    spare = iter(range(256, 512))
-    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    return [chr(b) if b in visible else chr(next(spare)) for b in range(256)]
-
+from yieldlens.llm.pieces import PieceEncoder, byte_letters, ids_column, special_ids, text_blocks
 
 class SegmentTreeBpe:
     """Merge rules of one byte-level vocabulary, applied word by word."""
@@ -45,7 +29,6 @@ class SegmentTreeBpe:
         self.rank = {vocab[a] << self.shift | vocab[b]: r for r, (a, b) in enumerate(merges)}
         self.product = [vocab[a + b] for a, b in merges]
         self.bytes_of = {i: bytes(to_byte[c] for c in token) for token, i in vocab.items()}
-        self.words: dict[str, list[int]] = {}
 
     @classmethod
     def from_file(cls, path: str) -> SegmentTreeBpe:
@@ -106,20 +89,9 @@ class SegmentTreeBpe:
                 put(left, never if r is None else r * n + left)
         return [i for i, kept in zip(ids, alive, strict=True) if kept]
 
-    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        """Ids of short texts, each cut into words first."""
-        if len(self.words) > CACHE_PIECES:
-            self.words = {}
-        words, start, out = self.words, self.start, []
-        for piece in pieces:
-            ids: list[int] = []
-            for word in WORDS.findall(piece):
-                found = words.get(word)
-                if found is None:
-                    found = words[word] = self.merge([start[b] for b in word.encode()])
-                ids += found
-            out.append(ids)
-        return out
+    def encode_word(self, word: str) -> list[int]:
+        """The ids of one word."""
+        return self.merge([self.start[b] for b in word.encode()])
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids; bytes that are not UTF-8 become U+FFFD."""
@@ -133,7 +105,7 @@ def load(path: str) -> tuple[SegmentTreeBpe, PieceEncoder]:
     """Merge rules and whole-text encoder of a vocabulary file, loaded once per process."""
     if path not in _LOADED:
         bpe = SegmentTreeBpe.from_file(path)
-        _LOADED[path] = bpe, PieceEncoder(bpe.encode_pieces, special_ids(path))
+        _LOADED[path] = bpe, PieceEncoder(bpe.encode_word, special_ids(path))
     return _LOADED[path]
 
 
