@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlens.llm import exact_index, packing, quality_rules, segment_bpe, token_counts, token_files
+from yieldlens.llm import exact_index, line_chunks, ngram_join, packing, quality_rules, segment_bpe, token_counts, token_files
 from yieldlens.llm.pieces import tokenizer_file
 from yieldlens.session import store_path
 
@@ -58,6 +58,18 @@ def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     return exact_index.exact_groups(documents(spark, source_dir), folder)
 
 
+def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the passages of several lines that earlier documents hold."""
+    return line_chunks.drop_repeated_chunks(documents(spark, source_dir)).select(
+        "doc_id", "n_lines", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Class of near-duplicates of every document, on five-word n-grams at a similarity of 0.8."""
+    return ngram_join.near_duplicates(documents(spark, source_dir))
+
+
 def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count of every document, and whether it exceeds 4096 tokens."""
     return token_counts.count_tokens(documents(spark, source_dir), tokenizer_file("piece_bpe_32k.model"))

@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-#: Distinct pieces that a worker remembers before it starts afresh.
+#: Distinct pieces, and words in them, that a worker remembers before it starts afresh.
 CACHE_PIECES = 400_000
+CACHE_WORDS = 1_000_000
 #: Texts are cut and looked up in blocks of about this many characters.
 BLOCK_CHARS = 1_000_000
 
@@ -101,7 +102,7 @@ class PieceEncoder:
             parts.append([s if s in self.special else WORD_START.split(s) for s in segments if s])
         if len(self.heads) + len(self.tails) > CACHE_PIECES:
             self.heads, self.tails = {}, {}
-        if len(self.words) > CACHE_PIECES:
+        if len(self.words) > CACHE_WORDS:
             self.words = {}
         cut = [s for segments in parts for s in segments if isinstance(s, list)]
         self._learn(self.heads, {s[0] for s in cut}, "")

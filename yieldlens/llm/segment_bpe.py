@@ -53,41 +53,41 @@ class SegmentTreeBpe:
             if r is not None:
                 tree[size + i] = r * n + i
         for node in range(size - 1, 0, -1):
-            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+            low, beside = tree[2 * node], tree[2 * node + 1]
+            tree[node] = low if low < beside else beside
         after = list(range(1, n + 1))
         before = list(range(-1, n - 1))
-        alive = [True] * n
-
-        def put(leaf: int, value: int) -> None:
-            node = size + leaf
-            tree[node] = value
-            while node > 1:
-                low, beside = tree[node], tree[node ^ 1]
-                node >>= 1
-                if beside < low:
-                    low = beside
-                if tree[node] == low:
-                    return
-                tree[node] = low
-
         while tree[1] < never:
             r, at = divmod(tree[1], n)
             gone = after[at]
-            ids[at], alive[gone] = product[r], False
+            ids[at], ids[gone] = product[r], -1
             after[at] = right = after[gone]
-            if gone < n - 1:
-                put(gone, never)
+            left = before[at]
+            changed = [(at, never)]
             if right < n:
                 before[right] = at
                 r = rank.get(ids[at] << shift | ids[right])
-                put(at, never if r is None else r * n + at)
-            else:
-                put(at, never)
-            left = before[at]
+                if r is not None:
+                    changed = [(at, r * n + at)]
+            if gone < n - 1:
+                changed.append((gone, never))
             if left >= 0:
                 r = rank.get(ids[left] << shift | ids[at])
-                put(left, never if r is None else r * n + left)
-        return [i for i, kept in zip(ids, alive, strict=True) if kept]
+                changed.append((left, never if r is None else r * n + left))
+            for leaf, low in changed:
+                node = size + leaf
+                if tree[node] == low:
+                    continue
+                tree[node] = low
+                while node > 1:
+                    beside = tree[node ^ 1]
+                    if beside < low:
+                        low = beside
+                    node >>= 1
+                    if tree[node] == low:
+                        break
+                    tree[node] = low
+        return [i for i in ids if i >= 0]
 
     def encode_word(self, word: str) -> list[int]:
         """The ids of one word."""
