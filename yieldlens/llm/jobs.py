@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlens.llm import exact_index, line_chunks, ngram_join, packing, quality_rules, segment_bpe, token_counts, token_files
+from yieldlens.llm import exact_index, line_chunks, ngram_join, packing, quality_rules, repeats, segment_bpe, token_counts, token_files
 from yieldlens.llm.pieces import tokenizer_file
 from yieldlens.session import store_path
 
@@ -65,6 +65,13 @@ def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What remains of every document without strings of 400 bytes that occur elsewhere."""
+    return repeats.remove_repeats(documents(spark, source_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class of near-duplicates of every document, on five-word n-grams at a similarity of 0.8."""
     return ngram_join.near_duplicates(documents(spark, source_dir))
