@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from yieldlens.session import materialize
 
@@ -137,3 +138,16 @@ def exact_groups(docs: DataFrame, folder: str, bucket_rows: int = 20_000) -> Dat
     return hashed.join(index, "text_sha256").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
+
+
+def keep_one(docs: DataFrame, folder: str) -> DataFrame:
+    """One whole row of ``docs`` for each distinct text: that with the largest ``doc_id``.
+
+    Of rows that repeat both id and text, one stays as well.
+    """
+    keys = ["id", "no_id", "text_sha256"]
+    of_id = [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.col("doc_id").isNull().alias("no_id")]
+    stay = exact_groups(docs, folder).where("kept").select(*of_id, "text_sha256").distinct()
+    rows = docs.select(F.struct("*").alias("row"), *of_id, text_digest(F.col("text")).alias("text_sha256"))
+    numbered = rows.join(stay, keys, "left_semi").withColumn("copy", F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)))
+    return numbered.where("copy = 1").select("row.*")

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlens.llm import exact_index, line_chunks, ngram_join, packing, quality_rules, repeats, segment_bpe, token_counts, token_files
+from yieldlens.llm import exact_index, line_chunks, ngram_join, packing, quality_rules, repeats, segment_bpe, token_counts, token_files, toxicity
 from yieldlens.llm.pieces import tokenizer_file
 from yieldlens.session import store_path
 
@@ -68,7 +68,7 @@ def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """What remains of every document without strings of 400 bytes that occur elsewhere."""
     return repeats.remove_repeats(documents(spark, source_dir)).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
 
 
@@ -80,3 +80,8 @@ def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Token count of every document, and whether it exceeds 4096 tokens."""
     return token_counts.count_tokens(documents(spark, source_dir), tokenizer_file("piece_bpe_32k.model"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones that are not held out."""
+    return toxicity.score(documents(spark, source_dir), spark.read.parquet(f"{source_dir}/labels.parquet"))

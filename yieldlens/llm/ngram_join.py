@@ -209,3 +209,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+
+
+def keep_one_per_class(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each class, the smallest ``doc_id`` stays, and rows without an id."""
+    found = near_duplicates(docs)
+    extra = found.where("doc_id != class_id").select(F.col("doc_id").alias("extra")).distinct()
+    return docs.join(extra, docs.doc_id == extra.extra, "left_anti")

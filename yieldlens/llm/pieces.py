@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 import regex
 
 #: Distinct pieces, and words in them, that a worker remembers before it starts afresh.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 800_000
 CACHE_WORDS = 1_000_000
 #: Texts are cut and looked up in blocks of about this many characters.
 BLOCK_CHARS = 1_000_000
@@ -90,7 +91,8 @@ class PieceEncoder:
             found = []
             for word in split_words(prefix + piece) if prefix + piece else ():
                 if word not in words:
-                    words[word] = np.array(self.encode_word(word), "<u4").tobytes()
+                    ids = self.encode_word(word)
+                    words[word] = struct.pack(f"<{len(ids)}I", *ids)
                 found.append(words[word])
             known[piece] = b"".join(found)
 

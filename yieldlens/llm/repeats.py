@@ -248,7 +248,7 @@ def count_windows(strings: DataFrame, length: int) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 5000) -> DataFrame:
-    """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the remaining bytes) of every row.
+    """The ``row`` of ``docs`` without its text, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the remaining bytes) of every row.
 
     Removed is each byte of a ``length``-byte string that also starts anywhere
     else, in the same text or another, on the texts as given; no occurrence
@@ -258,7 +258,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 5000) -> Dat
     the same.
     """
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("version"), text.cast("binary").alias("bytes"))
+    texts_of = F.col("doc_id").cast("long"), F.xxhash64(text).alias("version"), text.cast("binary").alias("bytes")
+    texts = docs.select(*texts_of)
     cut = materialize(cut_stretches(texts, length))
     kinds = cut.groupBy("bucket", "content").agg(F.count("*").alias("n"), F.min(F.struct(*KEY, "start", "end")).alias("one"), F.max("looped").alias("looped"))
     kinds = materialize(kinds)
@@ -290,7 +291,23 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 5000) -> Dat
                 out.append((len(data), len(data) - len(kept), runs, kept))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
             columns = [pa.array([o[k] for o in out], t) for k, t in enumerate(kinds)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["row", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = texts.join(by_row, same_row(texts, by_row), "left").select(texts.doc_id, "bytes", "spans")
-    return joined.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    others = F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("row")
+    whole = docs.select(others, *texts_of)
+    joined = whole.join(by_row, same_row(whole, by_row), "left").select("row", "bytes", "spans")
+    kind = joined.schema["row"].dataType.simpleString()
+    return joined.mapInArrow(run, f"row {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+
+
+def drop_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+    """The rows of ``docs`` with what remains of their texts; ``n_chars`` is brought up to date.
+
+    A character that a removed string cuts apart goes as a whole. All rows stay,
+    also those whose text becomes empty.
+    """
+    left = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    found = remove_repeats(docs, length).select("row.*", left.alias("text"))
+    if "n_chars" in docs.columns:
+        found = found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return found.select(*docs.columns)
