@@ -7,9 +7,12 @@ the similarity and the recall asked for. Candidate pairs are verified on the
 full n-gram sets.
 
 Two passes keep dense groups from producing all of their pairs. First every
-node of a bucket is compared with the bucket's first node. Then only pairs in
+node of a bucket is compared with the bucket's first and last node. Then only pairs in
 different classes are left to compare, so that no link between two classes is
 lost, while a group of very many variants of one text costs a comparison each.
+Before a pair leaves its bucket, one bit of every MinHash value is compared: two
+sets agree on (1 + similarity) / 2 of these bits, and pairs three standard
+deviations below that are not worth verifying.
 """
 
 from __future__ import annotations
@@ -71,13 +74,14 @@ def ngram_sets(words: pa.ListArray, n: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(found) if found else np.empty(0, np.uint64)), bounds
 
 
-def band_hashes(grams: np.ndarray, bounds: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One hash per text and band over its MinHash values; texts must not be empty."""
+def band_hashes(grams: np.ndarray, bounds: np.ndarray, bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per text and band over its MinHash values, and one bit of each value; texts must not be empty."""
     chance = np.random.default_rng(7)
     factors = chance.integers(0, 1 << 31, bands * rows, np.uint32) * np.uint32(2) + np.uint32(1)
     masks = chance.integers(0, 1 << 32, bands * rows, np.uint32)
     short = (grams >> np.uint64(32)).astype(np.uint32)
     out = np.empty((len(bounds) - 1, bands), np.uint64)
+    bits = np.zeros((len(out), -(-bands * rows // 64) * 64), bool)
     at = 0
     while at < len(out):
         to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + BLOCK, "right")) - 1)
@@ -86,15 +90,16 @@ def band_hashes(grams: np.ndarray, bounds: np.ndarray, bands: int, rows: int) ->
             mixed = np.full(to - at, band + 1, np.uint64)
             for k in range(band * rows, (band + 1) * rows):
                 least = np.minimum.reduceat((part ^ masks[k]) * factors[k], starts)
+                bits[at:to, k] = least & np.uint32(1)
                 mixed = (mixed ^ least) * np.uint64(0x9E3779B97F4A7C15)
                 mixed ^= mixed >> np.uint64(29)
             out[at:to, band] = mixed
         at = to
-    return out
+    return out, np.packbits(bits, axis=1).view(np.int64)
 
 
 def signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
-    """``doc_id``, ``node`` (the hash of its n-gram set), ``size`` of that set and the hashes of its ``bands``.
+    """``doc_id``, ``node`` (the hash of its n-gram set), ``size`` of that set, the hashes of its ``bands`` and a ``sketch`` of bits.
 
     Texts without words have a null node.
     """
@@ -104,17 +109,21 @@ def signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
             grams, bounds = ngram_sets(batch.column(1), n)
             sizes = np.diff(bounds)
             some = sizes > 0
-            hashes = band_hashes(grams, np.append(bounds[:-1][some], bounds[-1]), bands, rows)
+            hashes, sketch = band_hashes(grams, np.append(bounds[:-1][some], bounds[-1]), bands, rows)
             nodes = np.zeros(len(sizes), np.int64)
             for i in np.flatnonzero(some):
                 digest = hashlib.blake2b(grams[bounds[i] : bounds[i + 1]].tobytes(), digest_size=8).digest()
                 nodes[i] = int.from_bytes(digest, "little", signed=True)
-            ends = np.concatenate([[0], np.cumsum(some * bands)]).astype(np.int32)
+
+            def lists(values: np.ndarray) -> pa.ListArray:
+                ends = np.concatenate([[0], np.cumsum(some * values.shape[1])]).astype(np.int32)
+                return pa.ListArray.from_arrays(ends, pa.array(values.reshape(-1).view(np.int64)))
+
             columns = [batch.column(0), pa.array(nodes, mask=~some), pa.array(sizes.astype(np.int32)),
-                       pa.ListArray.from_arrays(ends, pa.array(hashes.reshape(-1).view(np.int64)))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "size", "bands"])
+                       lists(hashes), lists(sketch)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "size", "bands", "sketch"])
 
-    return docs.select("doc_id", word_hashes(F.col("text"))).mapInArrow(run, "doc_id long, node long, size int, bands array<long>")
+    return docs.select("doc_id", word_hashes(F.col("text"))).mapInArrow(run, "doc_id long, node long, size int, bands array<long>, sketch array<long>")
 
 
 def full_sets(docs: DataFrame, n: int) -> DataFrame:
@@ -162,22 +171,30 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall
     smallest ``doc_id``. ``n_links`` counts the row's copies with an equal n-gram
     set and the verified links of that set to other sets; links that class
     membership already implies are not sought. Texts without words are alone.
-    ``recall`` is the chance to find a pair just at ``similarity``; it is higher
-    for closer pairs.
+    ``recall`` is the chance that a pair just at ``similarity`` shares a bucket; of
+    such pairs the bits lose one in a thousand. Closer pairs are found more surely.
     """
     bands, rows = choose_bands(similarity, recall)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     signed = materialize(signatures(docs, n, bands, rows))
-    nodes = signed.where("node is not null").groupBy("node").agg(F.first("bands").alias("bands"), F.first("size").alias("size"))
-    dealt = nodes.select("node", "size", F.explode("bands").alias("bucket"))
-    shared = dealt.groupBy("bucket").agg(F.min(F.struct("node", "size")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    meeting = materialize(dealt.join(shared.drop("n"), "bucket"))
+    node = F.struct("node", "size", "sketch")
+    nodes = signed.where("node is not null").groupBy("node").agg(*[F.first(c).alias(c) for c in ("size", "sketch", "bands")])
+    dealt = nodes.select(node.alias("it"), F.explode("bands").alias("bucket"))
+    shared = dealt.groupBy("bucket").agg(F.min("it").alias("first"), F.max("it").alias("last"), F.count("*").alias("n")).where("n > 1")
+    meeting = materialize(dealt.join(shared.drop("n"), "bucket").select("bucket", "it.*", "first", "last"))
+
+    hashes = bands * rows
+    most_bits = hashes * (1 - similarity) / 2 + 3 * math.sqrt(hashes * (1 - similarity**2) / 4)
+
+    def worth_verifying(x: Column, y: Column) -> Column:
+        differ = sum((F.bit_count(x["sketch"][k].bitwiseXOR(y["sketch"][k])) for k in range(-(-hashes // 64))), F.lit(0))
+        return (F.least(x["size"], y["size"]) >= similarity * F.greatest(x["size"], y["size"])) & (differ <= most_bits)
 
-    def alike(x: Column, y: Column) -> Column:
-        return F.least(x, y) >= similarity * F.greatest(x, y)
+    def with_end(end: str) -> DataFrame:
+        found = meeting.where((F.col("node") != F.col(f"{end}.node")) & worth_verifying(node, F.col(end)))
+        return found.select(F.least("node", f"{end}.node").alias("a"), F.greatest("node", f"{end}.node").alias("b"))
 
-    with_first = meeting.where((F.col("node") != F.col("first.node")) & alike(F.col("size"), F.col("first.size")))
-    pairs = with_first.select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = with_end("first").union(with_end("last")).distinct()
 
     wanted = meeting.select("node").distinct()
     one_each = signed.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
@@ -187,14 +204,16 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall
 
     found = classes(links)
     placed = meeting.join(found, "node", "left").select(
-        "bucket", "node", "size", F.coalesce("class", "node").alias("class"), F.col("first.node").alias("first"))
-    main = placed.where("node = first").select("bucket", F.col("class").alias("main"))
+        "bucket", node.alias("it"), F.coalesce("class", "node").alias("class"), (F.col("node") == F.col("first.node")).alias("first"), (F.col("node") == F.col("last.node")).alias("last"))
+    main = placed.where("first").select("bucket", F.col("class").alias("main"))
     placed = placed.join(main, "bucket")
-    outside = placed.where("class != main and node != first").select(
-        "bucket", F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("class").alias("class_a"))
-    rest = placed.where("node != first").join(outside, "bucket").where(
-        (F.col("class") != F.col("class_a")) & alike(F.col("size"), F.col("size_a")))
-    across = rest.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+    # Every node has met the first and the last one of its bucket.
+    placed = placed.where("not first and not last")
+    outside = placed.where("class != main").select("bucket", F.col("it").alias("other"), F.col("class").alias("of_other"))
+    rest = placed.join(outside, "bucket").where(
+        (F.col("class") != F.col("of_other")) & worth_verifying(F.col("it"), F.col("other")))
+    ends = F.col("it.node"), F.col("other.node")
+    across = rest.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
     links = materialize(links.union(verified(across, sets, similarity)))
 
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
