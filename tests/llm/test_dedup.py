@@ -125,7 +125,7 @@ def test_repeated_strings_are_removed_everywhere(table, crowd):
 def test_maximal_repeats_list_all_occurrences():
     texts = [b"-abcdefgh+", b"*abcdefgh=", b"/abcdef?"]
     suffixes, found = repeats.maximal_repeats(texts, 4)
-    groups = {size: sorted(s[1:] for s in suffixes[first:behind]) for size, first, behind in found}
+    groups = {size: sorted(s[2:] for s in suffixes[first:behind]) for size, first, behind in found}
     assert groups == {8: [(0, 1), (1, 1)], 6: [(0, 1), (1, 1), (2, 1)]}
 
 

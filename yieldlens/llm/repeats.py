@@ -28,7 +28,7 @@ from yieldlens.session import materialize
 
 GRAM = 32
 #: Bytes of text hashed at once, and bytes of stretches searched with one suffix array.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES, SEARCH_BYTES = 4_000_000, 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -105,14 +105,15 @@ def common_prefix(a: bytes, b: bytes) -> int:
     return low
 
 
-Suffix = tuple[bytes, int, int]
+Suffix = tuple[int, bytes, int, int]
 
 
 def maximal_repeats(texts: list[bytes], length: int) -> tuple[list[Suffix], list[tuple[int, int, int]]]:
     """Maximal repeats of at least ``length`` bytes within ``texts``.
 
-    Returns sorted suffixes (bytes, text number, start) and, for each repeat, its
-    size and the range of suffixes that begin with it: all of its occurrences.
+    Returns sorted suffixes (number of their first ``length`` bytes, the bytes
+    behind these, text number, start) and, for each repeat, its size and the
+    range of suffixes that begin with it: all of its occurrences.
     Longer repeats come before those that their occurrences also begin with.
     Only suffixes that can begin a maximal repeat are sorted: their first
     ``length`` bytes occur again, and not always behind the same byte.
@@ -133,19 +134,27 @@ def maximal_repeats(texts: list[bytes], length: int) -> tuple[list[Suffix], list
     new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
     heads = np.flatnonzero(new)
     diverse = np.minimum.reduceat(front, heads) != np.maximum.reduceat(front, heads)
-    where = where[diverse[np.cumsum(new) - 1]]
+    group = np.cumsum(new) - 1
+    where, group = where[diverse[group]], group[diverse[group]]
     text = np.searchsorted(ends, where, "right")
-    suffixes = sorted((texts[t][p:], t, p) for t, p in zip(text.tolist(), (where - starts[text]).tolist(), strict=True))
+    places = zip(group.tolist(), text.tolist(), (where - starts[text]).tolist(), strict=True)
+    suffixes = sorted((g, texts[t][p + length :], t, p) for g, t, p in places)
 
     def in_front(i: int) -> int | None:
-        _, t, p = suffixes[i]
+        _, _, t, p = suffixes[i]
         return texts[t][p - 1] if p else None
 
+    def shared_with_next(i: int) -> int:
+        if i + 1 == len(suffixes) or suffixes[i][0] != suffixes[i + 1][0]:
+            return 0
+        (_, a, t, p), (_, b, u, q) = suffixes[i], suffixes[i + 1]
+        return length + common_prefix(a, b) if texts[t][p : p + length] == texts[u][q : q + length] else 0
+
     # Open intervals: common prefix, first suffix, and the byte in front of all suffixes or None if they differ.
     found: list[tuple[int, int, int]] = []
     stack: list[tuple[int, int, int | None]] = []
     for i in range(len(suffixes)):
-        shared = common_prefix(suffixes[i][0], suffixes[i + 1][0]) if i + 1 < len(suffixes) else 0
+        shared = shared_with_next(i)
         first, byte = i, in_front(i)
         while stack and stack[-1][0] >= max(shared, length):
             size, first, seen = stack.pop()
@@ -170,7 +179,8 @@ def repeated_spans(texts: list[bytes], length: int) -> Iterator[tuple[int, int,
         while i < behind:
             if not done[i]:
                 done[i] = True
-                yield suffixes[i][1], suffixes[i][2], suffixes[i][2] + size
+                _, _, text, start = suffixes[i]
+                yield text, start, start + size
             following = after[i]
             after[i] = max(following, behind)
             i = following
@@ -218,7 +228,7 @@ def search_buckets(strings: DataFrame, length: int) -> DataFrame:
         rows, held = [], 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if held >= BLOCK_BYTES and row[0] != rows[-1][0]:
+                if held >= SEARCH_BYTES and row[0] != rows[-1][0]:
                     yield spans(rows)
                     rows, held = [], 0
                 rows.append(row)
