@@ -87,16 +87,11 @@ def in_range(col: Column | str, start: dt.date | None, end: dt.date | None, end_
     return pred
 
 
-def quarter_ranges(date_from: dt.date, as_of: dt.date) -> list[tuple[dt.date, dt.date]]:
-    """Half-open whole quarters from the quarter of ``date_from`` through that of ``as_of``."""
-    out = []
-    q = quarter_start(date_from)
-    last = quarter_start(as_of)
-    while q <= last:
-        nxt = add_months(q, 3)
-        out.append((q, nxt))
-        q = nxt
-    return out
+def quarters_through(first: dt.date, last: dt.date) -> list[dt.date]:
+    """First days of all quarters from that of ``first`` to that of ``last``."""
+    start = quarter_start(first)
+    count = (last.year - start.year) * 4 + (last.month - 1) // 3 - (start.month - 1) // 3 + 1
+    return [add_months(start, 3 * k) for k in range(count)]
 
 
 def quarter_complete(quarter: Column | str, as_of: dt.date) -> Column:

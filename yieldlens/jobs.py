@@ -100,24 +100,28 @@ def demand_base_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore.demand_base_view(_src(spark, source_dir))
 
 
+# Rows that the picker and the charts can take.
+PICKER_ROWS, ALL_DSP_ROWS, EVOLUTION_ROWS = 10_000, 5_000_000, 1_000_000
+
+
 def dsp_universe(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.dsp_universe(_src(spark, source_dir))
+    return explore.dsp_universe(_src(spark, source_dir), cap=PICKER_ROWS)
 
 
 def all_dsp_chart(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.all_dsp_chart(_src(spark, source_dir))
+    return explore.all_dsp_chart(_src(spark, source_dir), cap=ALL_DSP_ROWS)
 
 
 def all_dsp_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.all_dsp_table(_src(spark, source_dir))
+    return explore.all_dsp_table(_src(spark, source_dir), cap=ALL_DSP_ROWS)
 
 
 def time_evolution_chart(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.time_evolution_chart(_src(spark, source_dir))
+    return explore.time_evolution_chart(_src(spark, source_dir), cap=EVOLUTION_ROWS)
 
 
 def time_evolution_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return explore.time_evolution_table(_src(spark, source_dir))
+    return explore.time_evolution_table(_src(spark, source_dir), cap=EVOLUTION_ROWS)
 
 
 def bidder_lookup_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,7 +163,7 @@ def dsp_overview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def account_overview(spark: SparkSession, source_dir: str) -> DataFrame:
-    return deal_views.account_overview(_deals(spark, source_dir))
+    return deal_views.account_overview(marts.consolidated_deals(_src(spark, source_dir)))
 
 
 def period_variation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -188,7 +192,7 @@ def deal_page(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def selected_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     selection = {"dsp": {"Avrelo", "Brimsa"}, "channel": set(), "business_line": {"Private Market - Exchange", "PMP Web - Own"}}
-    return deal_views.selected_marts(_deals(spark, source_dir), selection)
+    return deal_views.selected_marts(marts.consolidated_deals(_src(spark, source_dir)), selection)
 
 
 def dsp_any_row_deals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -355,9 +359,5 @@ def dashboard_from_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def legacy_report_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboard.legacy_report_build(_src(spark, source_dir), report_store(spark, source_dir, "legacy"))
-
+    return dashboard.legacy_report_build(_src(spark, source_dir), report_store(spark, source_dir, "legacy"), dsps=["Avrelo"])
 
-def correction_refresh_stored(spark: SparkSession, source_dir: str, since: dt.datetime = checks.DEFAULT_SINCE) -> DataFrame:
-    """Apply rows ingested since ``since`` to the stored report build of this source folder."""
-    return builds.correction_refresh(_src(spark, source_dir), report_store(spark, source_dir, "report"), since)

@@ -106,14 +106,3 @@ def search_predicate(columns: Sequence[str], text: str | None) -> Column:
     for c in columns:
         pred = pred | F.lower(F.coalesce(F.col(c), F.lit(""))).contains(F.lit(needle))
     return pred
-
-
-def entities_with_any(df: DataFrame, keys: Sequence[str], col: str, values: Iterable[str]) -> DataFrame:
-    """Entities (NULL-safe keys) that have at least one row whose ``col`` is in ``values``.
-
-    Returns the distinct qualifying keys; semi-join them back to keep all the
-    entities' rows, whatever their value of ``col``.
-    """
-    values = sorted(set(values))
-    hit = F.max(F.when(F.col(col).isin(*values), 1).otherwise(0))
-    return df.groupBy(*keys).agg(hit.alias("_hit")).filter(F.col("_hit") == 1).drop("_hit")

@@ -10,37 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows up to which a lookup side is broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-# Size checks already made in this process, keyed by plan and input files. The
-# decision only chooses the join strategy, never the result, so a cached answer
-# is always safe to reuse.
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when the DataFrame is proven to hold at most ``max_rows`` rows."""
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str], right_keys: Sequence[str] | None = None) -> Column:
-    """Join condition that matches NULL with NULL on every key pair."""
-    right_keys = list(right_keys or keys)
-    cond = None
-    for lk, rk in zip(keys, right_keys):
-        c = left[lk].eqNullSafe(right[rk])
-        cond = c if cond is None else cond & c
-    return cond
+    """Hint a broadcast only when the DataFrame holds at most ``max_rows`` rows at this moment."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -43,31 +43,35 @@ def coverage_head(df: DataFrame, group_keys: Sequence[str], item_key: str, measu
 
 
 def head_entities(entities: DataFrame, group_keys: Sequence[str], entity_keys: Sequence[str], total: str,
-                  min_n: int, coverage: float, max_n: int) -> DataFrame:
+                  min_n: int, coverage: float, max_n: int | None = None) -> DataFrame:
     """Entities kept as the head of their group.
 
     Entities are ranked within the group by ``total`` descending, then the
     entity keys ascending with NULL last, each its own rank. ``through`` is the
     sum of totals ranked at or above. An entity is head if ``rank <= min_n``,
     or ``rank <= max_n`` and ``through <= coverage x group total``; the entity
-    that crosses the line is tail. Only the first ``max(min_n, max_n)`` ranks
-    can be head, so that many rows per group are ranked at most.
+    that crosses the line is tail. Without ``max_n`` the coverage alone decides;
+    with it, at most ``max(min_n, max_n)`` rows per group are ranked.
 
     Returns group keys, entity keys, the entity's ``total``, ``rank`` and
     ``through`` of head entities.
     """
     if not 0 < coverage <= 1:
         raise ValueError("coverage must be in (0, 1]")
-    limit = max(min_n, max_n)
     order = [F.col(total).desc(), *[F.col(k).asc_nulls_last() for k in entity_keys]]
     w = Window.partitionBy(*group_keys).orderBy(*order)
-    ranked = entities.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= limit)
+    ranked = entities.withColumn("rank", F.row_number().over(w))
+    if max_n is not None:
+        ranked = ranked.filter(F.col("rank") <= max(min_n, max_n))
     running = Window.partitionBy(*group_keys).orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = ranked.withColumn("through", F.sum(total).over(running))
     # One row per group; adaptive execution broadcasts it at run time when it is small.
     totals = entities.groupBy(*group_keys).agg(F.sum(total).alias("_group_total"))
     ranked = join_null_safe(ranked, totals, list(group_keys), "inner")
-    keep = (F.col("rank") <= min_n) | ((F.col("rank") <= max_n) & (F.col("through") <= _share(coverage) * F.col("_group_total")))
+    covered = F.col("through") <= _share(coverage) * F.col("_group_total")
+    if max_n is not None:
+        covered = covered & (F.col("rank") <= max_n)
+    keep = (F.col("rank") <= min_n) | covered
     return ranked.filter(keep).select(*group_keys, *entity_keys, total, "rank", "through")
 
 

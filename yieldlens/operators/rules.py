@@ -3,8 +3,8 @@
 The rule tables are configuration: a channel table (DSP overrides, connection
 type, direct relabelling, partner flag), a product-prefix table (own business
 line) and a line table (deal type and merged display line). They are applied
-as broadcast equi-joins behind a size check, or, for the prefix rules, as a
-CASE expression while the table is small.
+as equi-joins, broadcast behind a size check, and the prefix rules as one CASE
+expression.
 """
 
 from __future__ import annotations
@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from yieldlens.operators.joins import broadcast_if_small
 
-# Prefix rules up to this many rows become one CASE expression; more use equi-joins.
-PREFIX_RULES_INLINE_MAX = 256
-
 
 def attach_channel_rules(df: DataFrame, channel_rules: DataFrame, channel_col: str = "channel_id", prefix: str = "cr_") -> DataFrame:
     """Left-join the channel rules on the exact channel id; columns come back prefixed.
@@ -72,39 +69,13 @@ def _prefix_case(col: Column, rules: list[tuple[str, str]]) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def _prefix_rows(product_rules: DataFrame) -> list:
-    """The prefix rules, read once per plan and input files (a bounded configuration table)."""
-    key = (product_rules.sparkSession.sparkContext.applicationId, product_rules.semanticHash(),
-           tuple(sorted(product_rules.inputFiles())))
-    rows = _PREFIX_CACHE.get(key)
-    if rows is None:
-        rows = product_rules.select("product_prefix", "business_line").limit(PREFIX_RULES_INLINE_MAX + 1).collect()
-        _PREFIX_CACHE[key] = rows
-    return rows
-
-
-_PREFIX_CACHE: dict[tuple, list] = {}
-
-
 def attach_product_line(df: DataFrame, product_rules: DataFrame, product_col: str = "product_type", out_col: str = "business_line") -> DataFrame:
-    """Own business line from the first case-sensitive product-type prefix that matches; NULL if none."""
-    rows = _prefix_rows(product_rules)
-    if len(rows) <= PREFIX_RULES_INLINE_MAX:
-        rules = [(r["product_prefix"], r["business_line"]) for r in rows if r["product_prefix"] is not None]
-        return df.withColumn(out_col, _prefix_case(F.col(product_col), rules))
-    # Many prefixes: one equi-join per distinct prefix length on the product type's leading characters.
-    keyed = product_rules.select("product_prefix", "business_line").withColumn("pr_len", F.length("product_prefix"))
-    lengths = sorted(r["pr_len"] for r in keyed.select("pr_len").distinct().collect() if r["pr_len"])
-    out = df
-    parts = []
-    for n in sorted(lengths, reverse=True):
-        side = keyed.filter(F.col("pr_len") == n).select(
-            F.col("product_prefix").alias(f"pr_p{n}"), F.col("business_line").alias(f"pr_l{n}")
-        )
-        out = out.join(broadcast_if_small(side), F.substring(out[product_col], 1, n) == side[f"pr_p{n}"], "left").drop(f"pr_p{n}")
-        parts.append(F.col(f"pr_l{n}"))
-    out = out.withColumn(out_col, F.coalesce(*parts) if parts else F.lit(None).cast("string"))
-    return out.drop(*[f"pr_l{n}" for n in lengths])
+    """Own business line from the longest case-sensitive product-type prefix that matches; NULL if none.
+
+    The rules are configuration, written by hand. They are read anew for every plan.
+    """
+    rules = product_rules.where(F.col("product_prefix").isNotNull()).select("product_prefix", "business_line").collect()
+    return df.withColumn(out_col, _prefix_case(F.col(product_col), [tuple(r) for r in rules]))
 
 
 def attach_line_rules(df: DataFrame, line_rules: DataFrame, line_col: str = "business_line") -> DataFrame:

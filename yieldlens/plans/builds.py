@@ -4,24 +4,27 @@ A build writes every mart into a fresh build folder under the store, with the
 build date stored beside the rows, and only then points the store's
 ``current`` marker at it; a failed mart therefore leaves the previous build
 in place. The four quarter-grained marts are stored partitioned by quarter,
-so a correction run recomputes only the quarters that received late rows.
+so a correction run recomputes only the quarters that received late rows. It
+publishes a new build as well. Superseded builds stay until their owner deletes
+them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yieldlens.config import DEFAULT, Calendar
-from yieldlens.functions.periods import add_months, quarter_ranges, quarter_start
-from yieldlens.plans import campaign_views, marts
-from yieldlens.plans.checks import correction_quarters
+from yieldlens.functions.periods import add_months, quarter_start, quarters_through
+from yieldlens.plans import marts
+from yieldlens.plans.checks import bidder_lookup_conflicts, correction_quarters
 from yieldlens.sources.schemas import columns_schema
 from yieldlens.sources.snapshots import path_exists, read_parquet, refresh_partitions
 from yieldlens.sources.tables import Sources
@@ -89,6 +92,8 @@ QUARTER_MARTS: dict[str, QuarterMart] = {
 }
 
 CURRENT_MARKER = "current"
+# Spark leaves this file in a folder once all of a write is in place.
+FINISHED = "_SUCCESS"
 RULES_FOLDER = "rules/line_rules"
 CURRENT_SCHEMA = columns_schema("build string, as_of date")
 
@@ -99,6 +104,10 @@ def _write_mart(df: DataFrame, path: str, name: str, as_of: dt.date) -> None:
     if name in QUARTER_MARTS:
         writer = writer.partitionBy("quarter")
     writer.parquet(path)
+    if name in QUARTER_MARTS and read_stored(df.sparkSession, path, name).isEmpty():
+        # A partitioned write of no rows leaves no file, and so no schema for other readers.
+        empty = df.sparkSession.createDataFrame([], out.drop("quarter").schema)
+        empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/quarter=__HIVE_DEFAULT_PARTITION__")
 
 
 def read_mart(spark: SparkSession, build_path: str, name: str) -> DataFrame:
@@ -120,22 +129,36 @@ def current_build(spark: SparkSession, store: str) -> tuple[str, dt.date]:
     return f"{store}/{row['build']}", row["as_of"]
 
 
+def _new_build(cal: Calendar) -> str:
+    return f"build-{cal.as_of.isoformat()}-{uuid.uuid4().hex[:12]}"
+
+
+def _publish(spark: SparkSession, store: str, build: str, cal: Calendar) -> None:
+    """Point the store at a finished build."""
+    marker = spark.createDataFrame([(build, cal.as_of)], CURRENT_SCHEMA)
+    marker.coalesce(1).write.mode("overwrite").parquet(f"{store}/{CURRENT_MARKER}")
+
+
 def report_build(src: Sources, store: str, cal: Calendar = DEFAULT, names: list[str] | None = None) -> DataFrame:
     """Compute and store the nine marts for ``cal.as_of``; returns (mart, rows, as_of).
 
+    Lookup keys listed more than once multiply revenue, so they are logged first.
+
     Each mart is one Spark write; any failure aborts before the current
     marker moves, so readers keep the previous build.
     """
     spark = src.spark
     names = names or list(MART_BUILDERS)
-    build = f"build-{cal.as_of.isoformat()}-{uuid.uuid4().hex[:12]}"
+    conflicts = bidder_lookup_conflicts(src).count()
+    if conflicts:
+        logging.getLogger(__name__).warning("%d keys of bidder_lookup are listed more than once", conflicts)
+    build = _new_build(cal)
     path = f"{store}/{build}"
     for name in names:
         _write_mart(MART_BUILDERS[name](src, cal), f"{path}/{name}", name, cal.as_of)
     # The line rules travel with the build, so views can be rebuilt from the store alone.
     src.line_rules.write.mode("overwrite").parquet(f"{path}/{RULES_FOLDER}")
-    spark.createDataFrame([(build, cal.as_of)], CURRENT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        f"{store}/{CURRENT_MARKER}")
+    _publish(spark, store, build, cal)
     return mart_counts(spark, path, names, cal.as_of)
 
 
@@ -182,39 +205,41 @@ def quarter_refresh(src: Sources, table_path: str, refresh_from: dt.date = dt.da
                     name: str = "consolidated_deals") -> DataFrame:
     """Recompute a quarter-partitioned mart from ``refresh_from``'s quarter through the build date's quarter.
 
-    The table is built in full first if it does not exist. Returns the whole
-    stored table after the refresh.
+    The table is built in full first unless an earlier full build of it was
+    finished. Returns the whole stored table after the refresh.
     """
     spark = src.spark
-    if not path_exists(spark, table_path):
+    if not path_exists(spark, f"{table_path}/{FINISHED}"):
         _write_mart(MART_BUILDERS[name](src, cal), table_path, name, cal.as_of)
-    quarters = [q for q, _ in quarter_ranges(refresh_from, cal.as_of)]
-    refresh_quarters(src, table_path, name, quarters, cal)
+    refresh_quarters(src, table_path, name, quarters_through(refresh_from, cal.as_of), cal)
     return read_stored(spark, table_path, name)
 
 
 def correction_refresh(src: Sources, store: str, since: dt.datetime, cal: Calendar = DEFAULT) -> DataFrame:
-    """Apply rows ingested since ``since`` to the current build in place.
+    """Publish a new build with the rows ingested since ``since``, for the build date of the current one.
 
     The quarter-partitioned marts recompute only the quarters of their input
-    tables that received new rows; the other marts are rebuilt in full.
-    Returns (mart, rows) after the refresh.
+    tables that received new rows and take the others from the current build; the
+    other marts are rebuilt in full. A stopped run leaves the current build as it
+    was. Returns (mart, rows) of the new build.
     """
     spark = src.spark
-    path, _ = current_build(spark, store)
-    affected = correction_quarters(src, since).select("table_name", "quarter").collect()
-    by_table: dict[str, set[dt.date]] = {}
-    for r in affected:
-        by_table.setdefault(r["table_name"], set()).add(r["quarter"])
-    for name, spec in QUARTER_MARTS.items():
-        quarters = sorted(set().union(*[by_table.get(t, set()) for t in spec.tables]))
-        refresh_quarters(src, f"{path}/{name}", name, quarters, cal)
-    for name in MART_BUILDERS:
+    old, as_of = current_build(spark, store)
+    cal = replace(cal, as_of=as_of)
+    build = _new_build(cal)
+    path = f"{store}/{build}"
+    late: dict[str, set[dt.date]] = {}
+    for r in correction_quarters(src, since).select("table_name", "quarter").collect():
+        late.setdefault(r["table_name"], set()).add(r["quarter"])
+    for name, builder in MART_BUILDERS.items():
         if name not in QUARTER_MARTS:
-            _write_mart(MART_BUILDERS[name](src, cal), f"{path}/{name}", name, cal.as_of)
-    rows = [(n, read_mart(spark, path, n).count()) for n in MART_BUILDERS]
-    return spark.createDataFrame(rows, "mart string, rows bigint")
-
-
-def splice_from_marts(m: dict[str, DataFrame], cal: Calendar = DEFAULT) -> DataFrame:
-    return campaign_views.splice_monthly(m["monthly_baseline"], m["monthly_followup"], cal)
+            _write_mart(builder(src, cal), f"{path}/{name}", name, as_of)
+            continue
+        spec = QUARTER_MARTS[name]
+        quarters = sorted(q for t in spec.tables for q in late.get(t, ()) if _in_mart_range(q, spec, cal))
+        stays = read_mart(spark, old, name).drop("as_of").filter(F.col("quarter").isNull() | ~F.col("quarter").isin(quarters))
+        anew = builder(src.restricted({t: _quarter_predicate(quarters) for t in spec.tables}), cal)
+        _write_mart(stays.unionByName(anew) if quarters else stays, f"{path}/{name}", name, as_of)
+    read_parquet(spark, f"{old}/{RULES_FOLDER}").write.parquet(f"{path}/{RULES_FOLDER}")
+    _publish(spark, store, build, cal)
+    return mart_counts(spark, path, list(MART_BUILDERS)).select("mart", "rows")

@@ -115,19 +115,20 @@ WEEK_DIMS = ("business_line", "connection_type", "product_category", "dsp_group_
 
 
 def weekly_change(weekly: DataFrame, dims: Sequence[str] = ("business_line",)) -> DataFrame:
-    """Current versus previous rolling week and change per dimension values, with one total row."""
+    """Current versus previous rolling week and change per dimension values, with one total row, also without any rows."""
     dims = list(dict.fromkeys(dims))
     if not dims or any(d not in WEEK_DIMS for d in dims):
         raise ValueError(f"dims must be a non-empty subset of {WEEK_DIMS}")
     df = weekly.select(*[fill_missing(d, ("", "nan")).alias(d) for d in dims], "period", "rev_gross")
     cur = F.sum(F.when(F.col("period") == "current_week", cents("rev_gross")))
     prev = F.sum(F.when(F.col("period") == "previous_week", cents("rev_gross")))
-    sets = df.groupingSets([dims, []], *dims).agg(F.grouping_id().alias("_gid"), cur.alias("_cur"), prev.alias("_prev"))
+    total = df.agg(cur.alias("_cur"), prev.alias("_prev")).select(*[F.lit(None).cast("string").alias(d) for d in dims], F.lit(True).alias("is_total"), "_cur", "_prev")
+    sets = df.groupBy(*dims).agg(F.lit(False).alias("is_total"), cur.alias("_cur"), prev.alias("_prev")).unionByName(total)
     cur0 = F.coalesce(F.col("_cur"), F.lit(0))
     prev0 = F.coalesce(F.col("_prev"), F.lit(0))
     usd, pct = week_change(cur0, prev0)
     return sets.select(
-        *dims, (F.col("_gid") != 0).alias("is_total"), cur0.cast("double").alias("current_week"),
+        *dims, "is_total", cur0.cast("double").alias("current_week"),
         prev0.cast("double").alias("previous_week"), usd.alias("change_usd"), pct.alias("change_pct"),
     )
 

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldlens.config import DEFAULT, Calendar
+from yieldlens.functions.periods import month_start
 from yieldlens.operators.filters import apply_selection
 from yieldlens.plans import brand_views, campaign_views, commercial_views, deal_views, report_views
-from yieldlens.plans.builds import RULES_FOLDER, current_build, load_marts, report_build
+from yieldlens.plans.builds import RULES_FOLDER, current_build, load_marts, read_mart, report_build
 from yieldlens.sources.snapshots import read_parquet
 from yieldlens.sources.tables import Sources
 
@@ -72,6 +73,9 @@ def views(m: Mapping[str, DataFrame], line_rules: DataFrame, cal: Calendar = DEF
         "reactivation_targets": targets,
         "reactivation_followup": lambda: campaign_views.reactivation_followup(splice, targets(), cal=cal),
         "reactivation_totals": lambda: campaign_views.reactivation_totals(targets()),
+        "reactivation_by_dsp": lambda: campaign_views.reactivation_by_dsp(splice),
+        "new_deal_cohort": lambda: campaign_views.new_deal_cohort(
+            s["new_deals"], m["new_deal_daily"], month_start(cal.as_of)),
         "new_deal_tracker": lambda: campaign_views.new_deal_tracker(s["new_deals"], m["new_deal_daily"]),
         "new_deal_kpis": lambda: campaign_views.new_deal_kpis(s["new_deals"]),
         "new_deal_trend": lambda: campaign_views.new_deal_trend(s["new_deals"], m["new_deal_daily"]),
@@ -121,7 +125,7 @@ def legacy_report_build(src: Sources, store: str, cal: Calendar = DEFAULT, dsps:
     spark = src.spark
     report_build(src, store, cal, names=["consolidated_deals", "open_auction"])
     path, _ = current_build(spark, store)
-    m = {n: read_parquet(spark, f"{path}/{n}").drop("as_of") for n in ("consolidated_deals", "open_auction")}
+    m = {n: read_mart(spark, path, n).drop("as_of") for n in ("consolidated_deals", "open_auction")}
     deals, oa = m["consolidated_deals"], m["open_auction"]
     chosen = sorted(set(dsps))
     if chosen:

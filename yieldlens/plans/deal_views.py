@@ -67,11 +67,6 @@ def account_overview(deals: DataFrame, line: str = DEFAULT.vocab.curated_line) -
     return _overview(df, "account")
 
 
-def quarter_axis(mart: DataFrame) -> list[dt.date]:
-    """Sorted distinct quarters of an unfiltered mart (a handful of values)."""
-    return [r[0] for r in mart.select("quarter").distinct().orderBy("quarter").collect() if r[0] is not None]
-
-
 def axis_frame(mart: DataFrame) -> DataFrame:
     """The mart's quarter axis as a DataFrame: each quarter with the previous axis quarter and the
     quarter a year earlier when that one is on the axis.
@@ -127,9 +122,9 @@ def deal_keyed(deals: DataFrame) -> DataFrame:
 
 
 def first_dsp(deals: DataFrame) -> DataFrame:
-    """Per deal: the advertiser of its row in the earliest quarter with the highest revenue
+    """Per deal: the advertiser of its row in the earliest quarter with the highest revenue, NULL revenue last
     (then advertiser ascending, NULL last)."""
-    order = F.struct(F.col("quarter"), (-cents("rev_gross")).alias("neg_rev"), F.col("advertiser").isNull().alias("adv_null"),
+    order = F.struct(F.col("quarter"), F.col("rev_gross").isNull().alias("rev_null"), (-cents("rev_gross")).alias("neg_rev"), F.col("advertiser").isNull().alias("adv_null"),
                      F.col("advertiser"))
     return deal_keyed(deals).groupBy(*DEAL_KEYS).agg(F.min_by("advertiser", order).alias("first_dsp"))
 
@@ -273,7 +268,7 @@ def open_auction_overview(oa: DataFrame, axis_mart: DataFrame) -> DataFrame:
     return per_q.unionByName(tot)
 
 
-def deal_head_tail(deals: DataFrame, min_deals: int = 25, coverage: float = 0.995, max_deals: int = 2000) -> DataFrame:
+def deal_head_tail(deals: DataFrame, min_deals: int = 25, coverage: float = 0.995, max_deals: int | None = None) -> DataFrame:
     """Per advertiser: top deals kept quarter by quarter, the long tail rolled into one row per quarter.
 
     A deal is (ad_name, deal_id); head deals follow the rank/coverage rule of

@@ -49,9 +49,10 @@ def facet_values(commercial: DataFrame, deals: DataFrame, oa: DataFrame, brands:
     ]
     parts = []
     for df, dsp, channel, line, measure in sources:
-        for facet, col in (("dsp", dsp), ("channel", channel), ("business_line", line)):
-            if col is not None:
-                parts.append(df.select(F.lit(facet).alias("facet"), F.col(col).alias("value"), cents(measure).alias("amount")))
+        named = [(facet, col) for facet, col in (("dsp", dsp), ("channel", channel), ("business_line", line)) if col is not None]
+        # All facets of a mart row at once, so that each mart is read once.
+        facets = F.explode(F.array(*[F.struct(F.lit(facet).alias("facet"), F.col(col).alias("value")) for facet, col in named]))
+        parts.append(df.select(facets.alias("of"), cents(measure).alias("amount")).select("of.facet", "of.value", "amount"))
     values = reduce(DataFrame.unionByName, parts).filter(
         F.col("value").isNotNull() & ~F.col("value").isin("", MISSING_LABEL)
     )

@@ -21,19 +21,16 @@ def read_source(spark: SparkSession, location: str, name: str, fmt: str = "parqu
     """Read one source table by name with its declared schema.
 
     The physical columns are selected by name and cast to the declared types,
-    so extra columns are ignored and a narrower physical type is widened.
+    so extra columns are ignored and a narrower physical type is widened. A
+    missing column is an error, as its rows would silently drop out of sums.
     """
     schema = SOURCE_SCHEMAS[name]
     path = location if location.endswith(f".{fmt}") else os.path.join(location, f"{name}.{fmt}")
     raw = spark.read.format(fmt).load(path)
-    present = set(raw.columns)
-    cols = []
-    for field in schema.fields:
-        if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    missing = [name for name in schema.fieldNames() if name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return raw.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in schema.fields])
 
 
 class Sources:
@@ -80,16 +77,20 @@ class Sources:
         return self.table("line_rules")
 
     def restricted(self, predicate_by_table: dict[str, object]) -> "Sources":
-        """A copy whose fact tables are filtered, e.g. to rows ingested before a cut-off."""
+        """A copy whose fact tables are filtered, e.g. to rows ingested before a cut-off.
+
+        Restrictions of a restricted copy add up.
+        """
         return _FilteredSources(self, predicate_by_table)
 
 
 class _FilteredSources(Sources):
     def __init__(self, base: Sources, predicate_by_table: dict[str, object]):
         super().__init__(base.spark, base.location, base.fmt)
+        self._base = base
         self._predicates = predicate_by_table
 
     def table(self, name: str) -> DataFrame:
-        df = super().table(name)
+        df = self._base.table(name)
         pred = self._predicates.get(name)
         return df.filter(pred) if pred is not None else df
