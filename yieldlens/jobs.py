@@ -72,6 +72,10 @@ def brand_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.brand_coverage(_src(spark, source_dir))
 
 
+def brand_coverage_untrimmed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.brand_coverage_untrimmed(_src(spark, source_dir))
+
+
 def weekly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.weekly_revenue(_src(spark, source_dir))
 
@@ -96,6 +100,10 @@ def dsp_details(spark: SparkSession, source_dir: str) -> DataFrame:
     return details.dsp_details(_src(spark, source_dir))
 
 
+def dsp_details_single(spark: SparkSession, source_dir: str) -> DataFrame:
+    return details.single_dsp_details(_src(spark, source_dir), "Avrelo")
+
+
 def demand_base_view(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore.demand_base_view(_src(spark, source_dir))
 
@@ -136,6 +144,14 @@ def late_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.late_revenue_share(_src(spark, source_dir))
 
 
+def unmapped_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.unmapped_revenue(_src(spark, source_dir))
+
+
+def build_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.build_changes(_src(spark, source_dir))
+
+
 def deal_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.deal_lifecycle(_src(spark, source_dir))
 
@@ -170,6 +186,14 @@ def period_variation(spark: SparkSession, source_dir: str) -> DataFrame:
     return deal_views.period_variation(_deals(spark, source_dir), DEFAULT.as_of)
 
 
+def account_variation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return deal_views.account_variation(_deals(spark, source_dir), DEFAULT.as_of)
+
+
+def deal_revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    return deal_views.deal_revenue_bridge(_deals(spark, source_dir), DEFAULT.as_of)
+
+
 def deal_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     return deal_views.deal_overview(_deals(spark, source_dir))
 

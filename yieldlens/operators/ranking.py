@@ -24,22 +24,22 @@ def _share(value: float) -> Column:
     return F.lit(Decimal(repr(value))).cast("decimal(12,9)")
 
 
-def coverage_head(df: DataFrame, group_keys: Sequence[str], item_key: str, measure: str, share: float) -> DataFrame:
-    """Keep an item while the sum of the items before it is below ``share`` of its group total.
+def coverage_places(df: DataFrame, group_keys: Sequence[str], item_key: str, measure: str, share: float) -> DataFrame:
+    """Every item with its ``group_total``, the sum of the items ``before`` it, and whether ``kept``.
 
     Items are ordered by ``measure`` descending, then ``item_key`` ascending
-    with NULL last; the item that crosses the line is kept, the rest dropped.
+    with NULL last. An item is kept while ``before`` is below ``share`` of its
+    group total, so the item that crosses the line is kept.
     """
     part = Window.partitionBy(*group_keys)
-    before = part.orderBy(F.col(measure).desc(), F.col(item_key).asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    return (
-        df.withColumn("_group_total", F.sum(measure).over(part))
-        .withColumn("_before", F.coalesce(F.sum(measure).over(before), F.lit(0)))
-        .filter(F.col("_before") < _share(share) * F.col("_group_total"))
-        .drop("_group_total", "_before")
-    )
+    ahead = part.orderBy(F.col(measure).desc(), F.col(item_key).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    placed = df.withColumn("group_total", F.sum(measure).over(part)).withColumn("before", F.coalesce(F.sum(measure).over(ahead), F.lit(0)))
+    return placed.withColumn("kept", F.col("before") < _share(share) * F.col("group_total"))
+
+
+def coverage_head(df: DataFrame, group_keys: Sequence[str], item_key: str, measure: str, share: float) -> DataFrame:
+    """The items that ``coverage_places`` keeps."""
+    return coverage_places(df, group_keys, item_key, measure, share).filter("kept").drop("group_total", "before", "kept")
 
 
 def head_entities(entities: DataFrame, group_keys: Sequence[str], entity_keys: Sequence[str], total: str,

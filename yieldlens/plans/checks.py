@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yieldlens.functions.cleaning import money, usd_from_thousandths
 from yieldlens.functions.periods import quarter_of
-from yieldlens.plans.marts import deal_history
+from yieldlens.operators.rules import attach_bidder_lookup, attach_channel_rules, attach_product_line, resolve_dsp
+from yieldlens.plans.marts import consolidated_deals, deal_history
+from yieldlens.session import materialize
 from yieldlens.sources.schemas import FACT_TABLES
 from yieldlens.sources.tables import Sources
 
@@ -109,3 +111,48 @@ def deal_lifecycle(src: Sources) -> DataFrame:
         F.col("rows").cast("long").alias("rows"),
         money("rev").alias("revenue"),
     )
+
+
+def unmapped_revenue(src: Sources) -> DataFrame:
+    """Response revenue without a DSP, connection type or business line, per entry missing from the lookup and rules.
+
+    Responses are summed per bidder, channel and product type before anything is
+    joined, so a lookup key that is listed twice counts its rows once.
+    """
+    keys = ["bidder_id", "channel_id", "product_type"]
+    sums = src.bid_responses.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(usd_from_thousandths("net_imp_paid")), F.lit(0)).alias("rev"))
+    ruled = attach_channel_rules(sums, src.channel_rules).filter(~F.col("cr_is_partner"))
+    dsp = resolve_dsp(F.col("cr_override_mode"), F.col("cr_dsp_override"), F.col("map_group"), F.col("map_name"))
+    mapped = attach_bidder_lookup(ruled, src.bidder_lookup).groupBy(*keys, "rows", "rev", "cr_connection_type").agg(F.max(dsp).alias("dsp"))
+    found = materialize(attach_product_line(mapped, src.product_rules))
+    total = found.agg(F.sum("rev")).first()[0]
+
+    def gap(name: str, missing: str, used: list[str]) -> Column:
+        entry = [(F.col(k) if k in used else F.lit(None).cast("string")).alias(k) for k in keys]
+        return F.when(F.col(missing).isNull(), F.struct(F.lit(name).alias("gap"), *entry))
+
+    gaps = F.array(gap("dsp", "dsp", keys[:2]), gap("connection", "cr_connection_type", keys[1:2]), gap("line", "business_line", keys[2:]))
+    summed = found.select(F.explode(gaps).alias("at"), "rows", "rev").filter("at is not null").groupBy("at").agg(
+        F.sum("rows").cast("long").alias("rows"), F.sum("rev").alias("rev"))
+    share = F.col("rev").cast("double") / F.lit(float(total)) if total else F.lit(None).cast("double")
+    return summed.select("at.*", "rows", money("rev").alias("revenue"), share.alias("share"))
+
+
+def mart_changes(old: DataFrame, new: DataFrame, keys: list[str], measures: list[str], revenue: str) -> DataFrame:
+    """Keys that only one version of a mart has or whose measures differ, with the revenue of both versions."""
+    sides = old.select(*keys, F.struct(*measures).alias("old"), F.lit(None).alias("new")).unionByName(
+        new.select(*keys, F.lit(None).alias("old"), F.struct(*measures).alias("new")))
+    both = sides.groupBy(*keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    was, now = F.col(f"old.{revenue}"), F.col(f"new.{revenue}")
+    difference = F.round(F.coalesce(now, F.lit(0.0)) - F.coalesce(was, F.lit(0.0)), 2)
+    return both.filter(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *keys, change.alias("change"), was.alias("old_revenue"), now.alias("new_revenue"), difference.alias("revenue_change"))
+
+
+def build_changes(src: Sources, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
+    """Deals whose figures the rows ingested since the previous build change."""
+    earlier = src.restricted({t: F.col("ingested_at") < ntz(since) for t in ("partner_ledger", "bid_responses")})
+    keys = ["quarter", "advertiser", "business_line", "channel_id", "account", "ad_name", "deal_id"]
+    return mart_changes(consolidated_deals(earlier), consolidated_deals(src), keys, ["rev_gross", "impressions", "outgoing_bids"], "rev_gross")

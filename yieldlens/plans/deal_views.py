@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from yieldlens.config import DEFAULT
 from yieldlens.functions.cleaning import blank_to_empty, cents, fill_missing, growth
-from yieldlens.functions.periods import add_months, quarter_complete
+from yieldlens.functions.periods import quarter_complete
 from yieldlens.operators.filters import apply_selection, search_predicate
 from yieldlens.operators.joins import join_null_safe
 from yieldlens.operators.ranking import head_entities, page_rows
@@ -80,42 +80,85 @@ def axis_frame(mart: DataFrame) -> DataFrame:
     return with_prev.join(year, F.add_months(with_prev["quarter"], -12) == year["year_q"], "left")
 
 
-def period_variation(deals: DataFrame, as_of: dt.date = DEFAULT.as_of, axis: DataFrame | None = None) -> DataFrame:
-    """QoQ and YoY revenue change per DSP and axis quarter.
+def period_variation(deals: DataFrame, as_of: dt.date = DEFAULT.as_of, axis: DataFrame | None = None,
+                     entity: str = "advertiser", name: str = "dsp_group_name") -> DataFrame:
+    """QoQ and YoY revenue change per DSP (or another ``entity`` column, shown as ``name``) and axis quarter.
 
-    A complete quarter compares its full sum with the DSP's sum in the
+    A complete quarter compares its full sum with the entity's sum in the
     previous axis quarter and in the quarter a year earlier (if on the axis).
     The open quarter compares the day-matched QTD sums instead. The axis is
     that of ``deals`` unless another mart's axis is given.
     """
     pair_df = axis if axis is not None else axis_frame(deals)
-    df = deals.select(fill_missing("advertiser", ("", "nan")).alias("dsp_group_name"), "quarter", "rev_gross", "rev_qtd_current",
+    df = deals.select(fill_missing(entity, ("", "nan")).alias(name), "quarter", "rev_gross", "rev_qtd_current",
                       "rev_qtd_prev_qtd", "rev_qtd_prev_year")
-    per_q = df.groupBy("dsp_group_name", "quarter").agg(F.sum(cents("rev_gross")).alias("s"))
-    per_dsp = df.groupBy("dsp_group_name").agg(
+    per_q = df.groupBy(name, "quarter").agg(F.sum(cents("rev_gross")).alias("s"))
+    per_entity = df.groupBy(name).agg(
         F.sum(cents("rev_qtd_current")).alias("qc"),
         F.sum(cents("rev_qtd_prev_qtd")).alias("qp"),
         F.sum(cents("rev_qtd_prev_year")).alias("qy"),
     )
     rows = per_q.join(pair_df, "quarter", "inner")
-    prev = per_q.select("dsp_group_name", F.col("quarter").alias("prev_q"), F.col("s").alias("s_prev"))
-    year = per_q.select("dsp_group_name", F.col("quarter").alias("year_q"), F.col("s").alias("s_year"))
-    rows = rows.join(prev, ["dsp_group_name", "prev_q"], "left").join(year, ["dsp_group_name", "year_q"], "left")
-    rows = rows.join(per_dsp, "dsp_group_name", "left")
+    prev = per_q.select(name, F.col("quarter").alias("prev_q"), F.col("s").alias("s_prev"))
+    year = per_q.select(name, F.col("quarter").alias("year_q"), F.col("s").alias("s_year"))
+    rows = rows.join(prev, [name, "prev_q"], "left").join(year, [name, "year_q"], "left")
+    rows = rows.join(per_entity, name, "left")
     complete = quarter_complete("quarter", as_of)
     cur = F.when(complete, F.col("s")).otherwise(F.col("qc"))
     qoq_base = F.when(complete, F.col("s_prev")).otherwise(F.col("qp"))
     yoy_base = F.when(complete, F.col("s_year")).otherwise(F.col("qy"))
-    rows = rows.select("dsp_group_name", "quarter", complete.alias("complete"), cur.alias("cur"),
+    rows = rows.select(name, "quarter", complete.alias("complete"), cur.alias("cur"),
                        qoq_base.alias("qoq_base"), yoy_base.alias("yoy_base"))
     qoq_pct, qoq_usd = growth("cur", "qoq_base")
     yoy_pct, yoy_usd = growth("cur", "yoy_base")
     return rows.select(
-        "dsp_group_name", "quarter", "complete", _dbl("cur").alias("revenue"),
+        name, "quarter", "complete", _dbl("cur").alias("revenue"),
         qoq_pct.alias("qoq_pct"), qoq_usd.alias("qoq_usd"), yoy_pct.alias("yoy_pct"), yoy_usd.alias("yoy_usd"),
     )
 
 
+def account_variation(deals: DataFrame, as_of: dt.date = DEFAULT.as_of, line: str = DEFAULT.vocab.curated_line) -> DataFrame:
+    """The variation per curator account of one line, on the quarters of the whole mart."""
+    on_line = deals.filter(F.col("business_line") == F.lit(line))
+    return period_variation(on_line, as_of, axis_frame(deals), "account", "account")
+
+
+def deal_revenue_bridge(deals: DataFrame, as_of: dt.date = DEFAULT.as_of) -> DataFrame:
+    """Revenue of each DSP and complete quarter as that of the quarter before plus what its deals changed.
+
+    A deal is new when it was never there before and returning when it was, but
+    not in the quarter before. Deals in both quarters grow or decline; those that
+    are gone take their revenue with them.
+    """
+    keys = ["dsp_group_name", *DEAL_KEYS]
+    keyed = deal_keyed(deals).withColumn("dsp_group_name", fill_missing("advertiser", ("", "nan")))
+    per_quarter = keyed.groupBy(*keys, "quarter").agg(F.coalesce(F.sum(cents("rev_gross")), F.lit(0)).alias("rev"))
+    axis = axis_frame(deals).select("quarter", "prev_q")
+    following = axis.select(F.col("prev_q").alias("quarter"), F.col("quarter").alias("next_q"))
+    # One row per quarter of a deal, so these windows are short.
+    w = Window.partitionBy(*keys).orderBy("quarter")
+    rows = per_quarter.join(axis, "quarter").join(following, "quarter", "left").select(
+        "*", F.lag("quarter").over(w).alias("was_q"), F.lag("rev").over(w).alias("was"), F.lead("quarter").over(w).alias("then_q"))
+    both = F.coalesce(F.col("was_q") == F.col("prev_q"), F.lit(False))
+    change = F.col("rev") - F.col("was")
+    parts = {
+        "new_deals": F.when(F.col("was_q").isNull(), F.col("rev")),
+        "returning": F.when(F.col("was_q").isNotNull() & ~both, F.col("rev")),
+        "growth": F.when(both & (change > 0), change),
+        "decline": F.when(both & (change < 0), change),
+        "revenue": F.col("rev"),
+    }
+    gone = ~F.coalesce(F.col("then_q") == F.col("next_q"), F.lit(False))
+    here = F.struct("quarter", *[v.alias(k) for k, v in parts.items()], F.lit(0).alias("previous_revenue"), F.lit(0).alias("lost"))
+    after = F.struct(F.col("next_q").alias("quarter"), *[F.lit(0).alias(k) for k in parts], F.col("rev").alias("previous_revenue"),
+                     F.when(gone, -F.col("rev")).alias("lost"))
+    moved = rows.select("dsp_group_name", F.explode(F.array(here, after)).alias("part")).select("dsp_group_name", "part.*")
+    columns = ["previous_revenue", "new_deals", "returning", "growth", "decline", "lost", "revenue"]
+    compared = axis.filter(F.col("prev_q").isNotNull() & quarter_complete("quarter", as_of)).select("quarter")
+    return moved.join(compared, "quarter", "left_semi").groupBy("dsp_group_name", "quarter").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("double").alias(c) for c in columns])
+
+
 def deal_keyed(deals: DataFrame) -> DataFrame:
     """Mart rows with the deal keys (account, name, id) merged: NULL and '' become ''."""
     return deals.select(*[blank_to_empty(k).alias(k) for k in DEAL_KEYS], *[c for c in deals.columns if c not in DEAL_KEYS])

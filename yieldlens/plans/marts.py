@@ -246,6 +246,15 @@ def brand_coverage(src: Sources, cal: Calendar = DEFAULT, date_from: dt.date | N
     return head.select(*BRAND_KEYS[:-1], F.col("brand").alias("adomain"), money("rev").alias("rev_gross"))
 
 
+def brand_coverage_untrimmed(src: Sources, cal: Calendar = DEFAULT, share: float = 0.9) -> DataFrame:
+    """Every brand of every group with the revenue before it and whether ``brand_coverage`` keeps it."""
+    from yieldlens.operators.ranking import coverage_places
+
+    placed = coverage_places(brand_revenue(src, cal), BRAND_KEYS[:-1], "brand", "rev", share)
+    return placed.select(*BRAND_KEYS[:-1], F.col("brand").alias("adomain"), money("rev").alias("rev_gross"),
+                         money("group_total").alias("group_revenue"), money("before").alias("revenue_before"), "kept")
+
+
 def weekly_revenue(src: Sources, cal: Calendar = DEFAULT, as_of: dt.date | None = None) -> DataFrame:
     """In-scope demand revenue for the current and previous rolling seven-day weeks before ``as_of``."""
     as_of = as_of or cal.as_of
