@@ -79,8 +79,8 @@ def split_id_list(col: Column | str) -> Column:
 
 
 def merged_id_list(col: Column | str) -> Column:
-    """Aggregate: merge the id lists of a group, de-duplicate, sort and rejoin with ', '."""
-    merged = F.array_sort(F.array_distinct(F.flatten(F.collect_list(split_id_list(col)))))
+    """Aggregate: merge the distinct id lists of a group, de-duplicate, sort and rejoin with ', '."""
+    merged = F.array_sort(F.array_distinct(F.flatten(F.collect_set(split_id_list(col)))))
     return F.array_join(merged, ", ")
 
 

@@ -300,9 +300,9 @@ NEW_DEAL_COLUMNS = [
 ]
 
 
-def deal_history(ledger: DataFrame) -> DataFrame:
+def deal_history(ledger: DataFrame, ids_since: dt.date = dt.date.min) -> DataFrame:
     """Per deal name over all history: first and last date, distinct active days, rows, exact revenue,
-    the attributes of one row on the latest date, and the raw id list."""
+    the attributes of one row on the latest date, and the list of raw ids on rows from ``ids_since`` on."""
     latest = F.max(F.struct("date", "business_line", "dsp_group_name", "account"))
     return ledger.groupBy("deal_name").agg(
         F.min("date").alias("first_seen"),
@@ -311,7 +311,7 @@ def deal_history(ledger: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.sum("revenue").alias("rev"),
         latest.alias("latest"),
-        sorted_id_list("deal_id", empty_as_null=False).alias("deal_ids"),
+        sorted_id_list(F.when(F.col("date") >= F.lit(ids_since), F.col("deal_id")), empty_as_null=False).alias("deal_ids"),
     )
 
 
@@ -320,10 +320,11 @@ def new_deals(src: Sources, cal: Calendar = DEFAULT, since: dt.date | None = Non
 
     Activation is the first date over all history, so the scan cannot be
     limited by date; attributes come together from one row on the latest date.
+    All rows of a new deal are as recent, so ids of older rows are not gathered.
     """
     since = since or cal.since
     v = cal.vocab
-    hist = deal_history(src.partner_ledger.select("deal_name", "date", "business_line", "dsp_group_name", "account", "revenue", "deal_id"))
+    hist = deal_history(src.partner_ledger.select("deal_name", "date", "business_line", "dsp_group_name", "account", "revenue", "deal_id"), since)
     out = hist.filter(F.col("first_seen") >= F.lit(since)).select(
         "deal_name",
         F.col("first_seen").alias("activation_date"),

@@ -17,7 +17,8 @@ STORE_CONF = "yieldlens.store.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings a report job relies on: exact decimal arithmetic with ANSI checks,
-# runtime re-planning, skew splitting and UTC dates.
+# runtime re-planning, skew splitting, UTC dates, and checkpoints that go with
+# the tables that used them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -26,6 +27,7 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
