@@ -156,5 +156,6 @@ def keep_good(docs: DataFrame) -> DataFrame:
     Texts are measured once to fit the model and again to apply it, so that no
     text has to be shuffled or stored.
     """
-    model = fit_rules(docs.select(measures(F.col("text")).alias("m")))
+    # Stored, as the optimizer would else measure a text anew wherever a rule mentions a figure.
+    model = fit_rules(materialize(docs.select(measures(F.col("text")).alias("m"))))
     return docs.where(let(measures(F.col("text")), lambda m: ~failed_base(m) & (probability(m, model) >= 0.5)))
