@@ -170,18 +170,23 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall
     A class holds the texts that similar pairs connect, and ``class_id`` is its
     smallest ``doc_id``. ``n_links`` counts the row's copies with an equal n-gram
     set and the verified links of that set to other sets; links that class
-    membership already implies are not sought. Texts without words are alone.
+    membership already implies are not sought. Texts without words are alone, and
+    a text that only rows without an id hold is linked to equal n-gram sets only.
     ``recall`` is the chance that a pair just at ``similarity`` shares a bucket; of
     such pairs the bits lose one in a thousand. Closer pairs are found more surely.
     """
     bands, rows = choose_bands(similarity, recall)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     signed = materialize(signatures(docs, n, bands, rows))
-    node = F.struct("node", "size", "sketch")
     nodes = signed.where("node is not null").groupBy("node").agg(*[F.first(c).alias(c) for c in ("size", "sketch", "bands")])
-    dealt = nodes.select(node.alias("it"), F.explode("bands").alias("bucket"))
-    shared = dealt.groupBy("bucket").agg(F.min("it").alias("first"), F.max("it").alias("last"), F.count("*").alias("n")).where("n > 1")
-    meeting = materialize(dealt.join(shared.drop("n"), "bucket").select("bucket", "it.*", "first", "last"))
+    dealt = nodes.select("node", F.explode("bands").alias("bucket"))
+    shared = dealt.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
+    meeting = materialize(dealt.join(shared, "bucket"))
+    # Only nodes that meet another need their size and bits.
+    known = materialize(nodes.select("node", F.struct("node", "size", "sketch").alias("it")).join(meeting.select("node").distinct(), "node"))
+
+    def described(rows: DataFrame, column: str, name: str) -> DataFrame:
+        return rows.join(known.select(F.col("node").alias(column), F.col("it").alias(name)), column)
 
     hashes = bands * rows
     most_bits = hashes * (1 - similarity) / 2 + 3 * math.sqrt(hashes * (1 - similarity**2) / 4)
@@ -191,24 +196,24 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall
         return (F.least(x["size"], y["size"]) >= similarity * F.greatest(x["size"], y["size"])) & (differ <= most_bits)
 
     def with_end(end: str) -> DataFrame:
-        found = meeting.where((F.col("node") != F.col(f"{end}.node")) & worth_verifying(node, F.col(end)))
-        return found.select(F.least("node", f"{end}.node").alias("a"), F.greatest("node", f"{end}.node").alias("b"))
+        met = meeting.where(F.col("node") != F.col(end)).select(F.least("node", end).alias("a"), F.greatest("node", end).alias("b"))
+        both = described(described(met.distinct(), "a", "of_a"), "b", "of_b")
+        return both.where(worth_verifying(F.col("of_a"), F.col("of_b"))).select("a", "b")
 
     pairs = with_end("first").union(with_end("last")).distinct()
 
-    wanted = meeting.select("node").distinct()
-    one_each = signed.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    one_each = signed.join(known.select("node"), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.join(one_each, "doc_id").select("node", "text")
     sets = materialize(full_sets(texts, n))
     links = materialize(verified(pairs, sets, similarity))
 
     found = classes(links)
-    placed = meeting.join(found, "node", "left").select(
-        "bucket", node.alias("it"), F.coalesce("class", "node").alias("class"), (F.col("node") == F.col("first.node")).alias("first"), (F.col("node") == F.col("last.node")).alias("last"))
-    main = placed.where("first").select("bucket", F.col("class").alias("main"))
-    placed = placed.join(main, "bucket")
-    # Every node has met the first and the last one of its bucket.
-    placed = placed.where("not first and not last")
+    placed = meeting.join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    main = placed.where("node = first").select("bucket", F.col("class").alias("main"))
+    # Every node has met the first and the last one of its bucket. Most buckets hold one class and end here.
+    mixed = placed.join(main, "bucket").groupBy("bucket").agg(F.max(F.col("class") != F.col("main")).alias("mixed")).where("mixed").select("bucket")
+    placed = placed.join(main, "bucket").join(mixed, "bucket").where("node != first and node != last")
+    placed = described(placed, "node", "it").select("bucket", "it", "class", "main")
     outside = placed.where("class != main").select("bucket", F.col("it").alias("other"), F.col("class").alias("of_other"))
     rest = placed.join(outside, "bucket").where(
         (F.col("class") != F.col("of_other")) & worth_verifying(F.col("it"), F.col("other")))
@@ -218,11 +223,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall
 
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     per_node = signed.where("node is not null").groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("least"))
-    known = per_node.join(classes(links), "node", "left").join(degree, "node", "left").withColumn("class", F.coalesce("class", "node"))
-    per_class = known.groupBy("class").agg(F.min("least").alias("class_id"), F.sum("copies").alias("class_size"))
-    known = known.join(per_class, "class").select(
+    linked = per_node.join(classes(links), "node", "left").join(degree, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    per_class = linked.groupBy("class").agg(F.min("least").alias("class_id"), F.sum("copies").alias("class_size"))
+    linked = linked.join(per_class, "class").select(
         "node", "class_id", "class_size", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    return signed.select("doc_id", "node").join(known, "node", "left").select(
+    return signed.select("doc_id", "node").join(linked, "node", "left").select(
         "doc_id",
         F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
