@@ -214,9 +214,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall
     mixed = placed.join(main, "bucket").groupBy("bucket").agg(F.max(F.col("class") != F.col("main")).alias("mixed")).where("mixed").select("bucket")
     placed = placed.join(main, "bucket").join(mixed, "bucket").where("node != first and node != last")
     placed = described(placed, "node", "it").select("bucket", "it", "class", "main")
+    # A pair of two outsiders meets twice in a bucket, and once is enough.
     outside = placed.where("class != main").select("bucket", F.col("it").alias("other"), F.col("class").alias("of_other"))
     rest = placed.join(outside, "bucket").where(
-        (F.col("class") != F.col("of_other")) & worth_verifying(F.col("it"), F.col("other")))
+        (F.col("class") != F.col("of_other")) & ((F.col("class") == F.col("main")) | (F.col("it.node") < F.col("other.node"))) & worth_verifying(F.col("it"), F.col("other")))
     ends = F.col("it.node"), F.col("other.node")
     across = rest.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
     links = materialize(links.union(verified(across, sets, similarity)))
