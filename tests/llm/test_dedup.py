@@ -77,6 +77,16 @@ def test_classes_are_those_of_all_pairs(table):
     assert found[502].n_links == 1 and found[500].n_links == 0
 
 
+def test_short_texts_keep_their_links(table):
+    chance = random.Random(3)
+    rows = []
+    for i in range(400):
+        words = [f"w{chance.randrange(10**9)}" for _ in range(9)]
+        rows += [(2 * i, " ".join(words[:8])), (2 * i + 1, " ".join(words))]
+    found = ngram_join.near_duplicates(table(rows)).where("n_links = 1 and class_size = 2").count()
+    assert found >= 0.97 * len(rows)
+
+
 def test_bands_reach_the_recall():
     bands, rows = ngram_join.choose_bands(0.8, 0.99)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.99 and bands * rows <= 420

@@ -90,7 +90,8 @@ def band_hashes(grams: np.ndarray, bounds: np.ndarray, bands: int, rows: int) ->
             mixed = np.full(to - at, band + 1, np.uint64)
             for k in range(band * rows, (band + 1) * rows):
                 least = np.minimum.reduceat((part ^ masks[k]) * factors[k], starts)
-                bits[at:to, k] = least & np.uint32(1)
+                # The low bit of a product with an odd factor is that of the n-gram's hash, so the bit comes from the top of another product.
+                bits[at:to, k] = (least ^ least >> np.uint32(15)) * np.uint32(0x2C1B3C6D) >> np.uint32(31)
                 mixed = (mixed ^ least) * np.uint64(0x9E3779B97F4A7C15)
                 mixed ^= mixed >> np.uint64(29)
             out[at:to, band] = mixed
