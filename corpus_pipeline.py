@@ -16,6 +16,9 @@ from yieldlens.llm import exact_index, ngram_join, packing, quality_rules, repea
 from yieldlens.llm.pieces import tokenizer_file
 from yieldlens.session import store_path
 
+#: Bytes that a passage of over 50 words has in 99 of 100 places of ordinary prose.
+PASSAGE_BYTES = 225
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the weighed quality rules accept."""
@@ -33,8 +36,8 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def documents_without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the long strings that occur more than once."""
-    return repeats.drop_repeats(docs)
+    """Documents without the passages of over 50 words that occur more than once."""
+    return repeats.drop_repeats(docs, PASSAGE_BYTES)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from yieldlens.llm import exact_index, line_chunks, ngram_join, repeats
 
 LONG = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen"
@@ -146,6 +147,20 @@ def test_rows_keep_their_columns_without_repeats(table):
     assert {r.doc_id: (r.text, r.n_chars) for r in kept.collect()} == {1: ("start ", 6), 2: (" end", 4), 3: ("", 0)}
 
 
+def test_pipeline_removes_a_passage_of_51_words(table):
+    chance = random.Random(6)
+
+    def words(n):
+        return " ".join("".join(chance.choices("abcdefgh", k=k % 4 + 3)) for k in range(n))
+
+    passage = words(51)
+    assert len(passage) < 300
+    docs = table([(i, f"{words(150)}\n{passage}\n{words(150)}") for i in range(2)])
+    kept = corpus_pipeline.documents_without_repeats(docs.sparkSession, docs, "").collect()
+    assert [r.n_chars for r in kept] == [len(r.text) for r in kept]
+    assert not any(word in r.text.split() for r in kept for word in passage.split() if len(word) > 5)
+
+
 @pytest.mark.parametrize("run", [ngram_join.near_duplicates, line_chunks.drop_repeated_chunks, repeats.remove_repeats])
 def test_empty_tables(table, run):
     assert run(table([])).count() == 0
