@@ -7,7 +7,6 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from yieldlens.llm import exact_index, line_chunks, ngram_join, repeats
@@ -93,26 +92,33 @@ def test_bands_reach_the_recall():
     assert 1 - (1 - 0.8**rows) ** bands >= 0.99 and bands * rows <= 420
 
 
-def test_chunks_join_to_the_text_and_repeats_go_once(table):
+def test_repeated_lines_go_but_for_the_first_occurrence(table):
     chance = random.Random(2)
     lines = [f"line {i}" for i in range(300)]
     passage = "\n".join(f"shared {i}" for i in range(12))
     texts = ["\n".join([*chance.choices(lines, k=9), passage, *chance.choices(lines, k=9)]) for _ in range(20)]
-    rows = [*enumerate(texts), (90, ""), (91, None), (92, "\n\n\n"), (93, "\n\n\n"), (None, texts[0])]
-    docs = table(rows)
-    chunks = {r.doc_id: r.c for r in docs.select("doc_id", line_chunks.line_chunks(F.col("text")).alias("c")).collect()}
-    assert all("\n".join(c.text for c in chunks[i]) == (t or "") for i, t in rows)
-    found = {r.doc_id: r for r in line_chunks.drop_repeated_chunks(docs).collect()}
+    rows = [*enumerate(texts), (90, ""), (91, None), (92, "\n\n\n"), (93, "\n\n\n"), (94, "x\nx\nx\nx\nx"), (None, texts[0])]
+    found = {r.doc_id: r for r in line_chunks.drop_repeated_chunks(table(rows)).collect()}
     first = {}
-    for i, _ in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
-        kept = []
-        for k, c in enumerate(chunks[i]):
-            if c.n_lines < 2 or not c.text.strip() or first.setdefault(c.text, (i, k)) == (i, k):
-                kept.append(c.text)
-        assert found[i].text == "\n".join(kept)
+    for i, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
+        parts, gone = (text or "").split("\n"), set()
+        for k, pair in enumerate(zip(parts, parts[1:], strict=False)):
+            doc, place = first.setdefault(pair, (i, k))
+            if any(pair) and (doc != i or k >= place + 2):
+                gone |= {k, k + 1}
+        assert found[i].text == "\n".join(line for k, line in enumerate(parts) if k not in gone)
+        assert (found[i].n_lines, found[i].n_removed) == (len(parts), len(gone))
     assert sum(r.n_removed for r in found.values()) > 100
 
 
+@pytest.mark.parametrize("size", [2, 3, 4, 5])
+def test_short_passages_go_whole(table, size):
+    passages = [[f"passage {p} line {k}" for k in range(size)] for p in range(30)]
+    rows = [(2 * p + side, "\n".join([f"before {p} {side}", *passage, f"behind {p} {side}"])) for p, passage in enumerate(passages) for side in (0, 1)]
+    found = {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(table(rows)).collect()}
+    assert found == {i: text if i % 2 == 0 else f"before {i // 2} 1\nbehind {i // 2} 1" for i, text in rows}
+
+
 def brute_force(texts: list[bytes], length: int) -> list[bytes]:
     seen = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
     kept = []
