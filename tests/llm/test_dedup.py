@@ -56,7 +56,9 @@ def random_texts(chance: random.Random, n: int) -> list[str]:
     return texts
 
 
-def test_classes_are_those_of_all_pairs(table):
+@pytest.mark.parametrize("tile", [256, 16])
+def test_classes_and_links_are_those_of_all_pairs(table, tile, monkeypatch):
+    monkeypatch.setattr(ngram_join, "TILE", tile)
     rows = [*enumerate(random_texts(random.Random(1), 150)), (500, ""), (501, None), (502, "two words"), (503, "Two  words")]
     found = {r.doc_id: r for r in ngram_join.near_duplicates(table(rows), recall=0.9999).collect()}
 
@@ -75,6 +77,19 @@ def test_classes_are_those_of_all_pairs(table):
                 changed = True
     assert {i: r.class_id for i, r in found.items()} == least
     assert found[502].n_links == 1 and found[500].n_links == 0
+    copies, others = Counter(), defaultdict(set)
+    for a, b in [*links, *((b, a) for a, b in links)]:
+        if sets[a] == sets[b]:
+            copies[a] += 1
+        else:
+            others[a].add(frozenset(sets[b]))
+    assert {i: r.n_links for i, r in found.items()} == {i: copies[i] + len(others[i]) for i in found}
+
+
+def test_all_links_of_a_dense_group_are_counted(table):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join([*words, f"end{i}"])) for i in range(300)]
+    assert {r.n_links for r in ngram_join.near_duplicates(table(rows)).collect()} == {299}
 
 
 def test_short_texts_keep_their_links(table):

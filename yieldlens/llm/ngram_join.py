@@ -10,6 +10,7 @@ Two passes keep dense groups from producing all of their pairs. First every
 node of a bucket is compared with the bucket's first and last node. Then only pairs in
 different classes are left to compare, so that no link between two classes is
 lost, while a group of very many variants of one text costs a comparison each.
+The links within the classes are counted afterwards, on the full sets.
 Before a pair leaves its bucket, one bit of every MinHash value is compared: two
 sets agree on (1 + similarity) / 2 of these bits, and pairs three standard
 deviations below that are not worth verifying.
@@ -31,6 +32,10 @@ from yieldlens.session import materialize
 
 #: N-grams whose minima are taken at once, so that they stay in the processor's cache.
 BLOCK = 1 << 15
+#: Sets compared with as many others at once, and n-grams per step of that.
+TILE, COLUMNS = 256, 2048
+#: Blocks that a class is dealt into for the sake of speed, and n-grams from which it needs another one.
+MOST_BLOCKS, HELD_GRAMS = 32, 4_000_000
 
 
 def choose_bands(similarity: float, recall: float, most_hashes: int = 420) -> tuple[int, int]:
@@ -55,6 +60,11 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words_of(F.lower(F.coalesce(text, F.lit("")))), lambda w: F.xxhash64(w))
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A hash of id and text: tells texts with one id apart, and rows without an id."""
+    return F.xxhash64(docs.doc_id.cast("long"), F.coalesce(docs.text, F.lit("")))
+
+
 def ngram_sets(words: pa.ListArray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct n-gram hashes of each text, one after another, and where each text's begin and end.
 
@@ -100,14 +110,14 @@ def band_hashes(grams: np.ndarray, bounds: np.ndarray, bands: int, rows: int) ->
 
 
 def signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
-    """``doc_id``, ``node`` (the hash of its n-gram set), ``size`` of that set, the hashes of its ``bands`` and a ``sketch`` of bits.
+    """``doc_id``, ``key``, ``node`` (the hash of its n-gram set), ``size`` of that set, the hashes of its ``bands`` and a ``sketch`` of bits.
 
     Texts without words have a null node.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, bounds = ngram_sets(batch.column(1), n)
+            grams, bounds = ngram_sets(batch.column(2), n)
             sizes = np.diff(bounds)
             some = sizes > 0
             hashes, sketch = band_hashes(grams, np.append(bounds[:-1][some], bounds[-1]), bands, rows)
@@ -120,11 +130,12 @@ def signatures(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
                 ends = np.concatenate([[0], np.cumsum(some * values.shape[1])]).astype(np.int32)
                 return pa.ListArray.from_arrays(ends, pa.array(values.reshape(-1).view(np.int64)))
 
-            columns = [batch.column(0), pa.array(nodes, mask=~some), pa.array(sizes.astype(np.int32)),
+            columns = [batch.column(0), batch.column(1), pa.array(nodes, mask=~some), pa.array(sizes.astype(np.int32)),
                        lists(hashes), lists(sketch)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "node", "size", "bands", "sketch"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "node", "size", "bands", "sketch"])
 
-    return docs.select("doc_id", word_hashes(F.col("text"))).mapInArrow(run, "doc_id long, node long, size int, bands array<long>, sketch array<long>")
+    words = docs.select("doc_id", "key", word_hashes(F.col("text")))
+    return words.mapInArrow(run, "doc_id long, key long, node long, size int, bands array<long>, sketch array<long>")
 
 
 def full_sets(docs: DataFrame, n: int) -> DataFrame:
@@ -165,19 +176,10 @@ def classes(links: DataFrame) -> DataFrame:
             return labels
 
 
-def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
-    """``doc_id``, ``class_id``, ``class_size`` and ``n_links`` of every row.
-
-    A class holds the texts that similar pairs connect, and ``class_id`` is its
-    smallest ``doc_id``. ``n_links`` counts the row's copies with an equal n-gram
-    set and the verified links of that set to other sets; links that class
-    membership already implies are not sought. Texts without words are alone, and
-    a text that only rows without an id hold is linked to equal n-gram sets only.
-    ``recall`` is the chance that a pair just at ``similarity`` shares a bucket; of
-    such pairs the bits lose one in a thousand. Closer pairs are found more surely.
-    """
+def similar_texts(docs: DataFrame, n: int, similarity: float, recall: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The signatures of all rows, the n-gram sets of nodes that met another, and the ``class`` of every linked node."""
     bands, rows = choose_bands(similarity, recall)
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), row_key(docs).alias("key"), "text")
     signed = materialize(signatures(docs, n, bands, rows))
     nodes = signed.where("node is not null").groupBy("node").agg(*[F.first(c).alias(c) for c in ("size", "sketch", "bands")])
     dealt = nodes.select("node", F.explode("bands").alias("bucket"))
@@ -204,7 +206,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall
     pairs = with_end("first").union(with_end("last")).distinct()
 
     one_each = signed.join(known.select("node"), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.join(one_each, "doc_id").select("node", "text")
+    texts = docs.join(one_each, "doc_id").dropDuplicates(["node"]).select("node", "text")
     sets = materialize(full_sets(texts, n))
     links = materialize(verified(pairs, sets, similarity))
 
@@ -223,12 +225,109 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall
     across = rest.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
     links = materialize(links.union(verified(across, sets, similarity)))
 
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    per_node = signed.where("node is not null").groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("least"))
-    linked = per_node.join(classes(links), "node", "left").join(degree, "node", "left").withColumn("class", F.coalesce("class", "node"))
-    per_class = linked.groupBy("class").agg(F.min("least").alias("class_id"), F.sum("copies").alias("class_size"))
-    linked = linked.join(per_class, "class").select(
-        "node", "class_id", "class_size", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    return signed, sets, materialize(classes(links))
+
+
+def dense(grams: np.ndarray, owner: np.ndarray, first: int, behind: int, n: int) -> np.ndarray:
+    """One row per text and one column per n-gram from ``first`` on, with 1 where the text has it; ``grams`` are sorted numbers."""
+    a, b = np.searchsorted(grams, [first, behind])
+    out = np.zeros((n, behind - first), np.float32)
+    out[owner[a:b], grams[a:b] - first] = 1
+    return out
+
+
+def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], similarity: float) -> np.ndarray:
+    """For each set of ``left`` and each of ``right``, whether they reach the similarity."""
+    sizes = np.array([len(x) for x in (*left, *right)])
+    flat, owner = np.concatenate([*left, *right]), np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(flat)
+    flat, owner = flat[order], owner[order]
+    again = flat[1:] == flat[:-1]
+    # An n-gram of a single set is in no intersection.
+    shared = np.append(again, False) | np.insert(again, 0, False)
+    flat, owner = flat[shared], owner[shared]
+    grams = np.cumsum(np.insert(flat[1:] != flat[:-1], 0, False)) if len(flat) else np.empty(0, np.int64)
+    common = np.zeros((len(left), len(right)))
+    for first in range(0, int(grams[-1]) + 1 if len(grams) else 0, COLUMNS):
+        part = dense(grams, owner, first, min(first + COLUMNS, int(grams[-1]) + 1), len(sizes))
+        common += part[: len(left)] @ part[len(left) :].T
+    return common >= similarity * (sizes[: len(left), None] + sizes[None, len(left) :] - common)
+
+
+def count_links(found: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and ``links``: how many other nodes of its class reach the similarity.
+
+    All similar nodes are in one class, so every pair within a class is compared on
+    the full sets. Large classes are dealt into blocks, and each task compares two
+    blocks and gives out one sum per node.
+    """
+    sized = found.join(sets, "node")
+    per_class = sized.groupBy("class").agg(F.count("*").alias("members"), F.sum(F.size("grams")).alias("held"))
+    # More blocks spread the work but copy each set more often; beyond MOST_BLOCKS only memory asks for them.
+    blocks = F.greatest(F.least(F.ceil(F.col("members") / TILE), F.lit(MOST_BLOCKS)), F.ceil(F.col("held") / HELD_GRAMS))
+    # The two nodes of a class of two are linked.
+    pairs = found.join(per_class.where("members = 2"), "class").select("node", F.lit(1).cast("long").alias("links"))
+    dealt = sized.join(per_class.where("members > 2").select("class", blocks.alias("blocks")), "class").withColumn("own", F.expr("pmod(node, blocks)"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    key = ["class", "low", "high"]
+    met = met.select("class", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "grams")
+
+    def links_of(group: tuple, rows: list[tuple]) -> pa.RecordBatch:
+        _, low, high = group
+        sides = [[r for r in rows if r[0] == side] for side in (low, high)]
+        counts = [np.zeros(len(side), np.int64) for side in sides]
+        for i in range(0, len(sides[0]), TILE):
+            for j in range(0, len(sides[1]), TILE):
+                similar = similar_pairs(*([r[2] for r in side[k : k + TILE]] for side, k in zip(sides, (i, j), strict=True)), similarity)
+                counts[0][i : i + TILE] += similar.sum(1)
+                counts[1][j : j + TILE] += similar.sum(0)
+        if low == high:
+            # Both sides are the same nodes, and each has met itself.
+            sides, counts = sides[:1], [counts[0] - 1]
+        return pa.RecordBatch.from_arrays([pa.array([r[1] for side in sides for r in side], pa.int64()), pa.array(np.concatenate(counts))], ["node", "links"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, rows = None, []
+        for batch in batches:
+            *keys, own, node = (batch.column(k).to_pylist() for k in range(5))
+            grams = batch.column(5)
+            ends, flat = grams.offsets.to_numpy(), grams.values.to_numpy()
+            for i, at in enumerate(zip(*keys, strict=True)):
+                if at != group and rows:
+                    yield links_of(group, rows)
+                    rows = []
+                group = at
+                rows.append((own[i], node[i], flat[ends[i] : ends[i + 1]]))
+        if rows:
+            yield links_of(group, rows)
+
+    counted = met.repartition(*key).sortWithinPartitions(*key).mapInArrow(run, "node long, links long")
+    return counted.union(pairs).groupBy("node").agg(F.sum("links").alias("links"))
+
+
+def class_members(signed: DataFrame, found: DataFrame) -> DataFrame:
+    """Every ``node`` with its ``copies`` and, of its class, the ``class_size`` and the row that comes ``first``."""
+    # Rows without an id come last.
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key")
+    per_node = signed.where("node is not null").groupBy("node").agg(F.count("*").alias("copies"), F.min(row).alias("least"))
+    placed = per_node.join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    per_class = placed.groupBy("class").agg(F.min("least").alias("first"), F.sum("copies").alias("class_size"))
+    return placed.join(per_class, "class").select("node", "copies", "class_size", "first")
+
+
+def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
+    """``doc_id``, ``class_id``, ``class_size`` and ``n_links`` of every row.
+
+    A class holds the texts that similar pairs connect, and ``class_id`` is its
+    smallest ``doc_id``. ``n_links`` counts the row's copies with an equal n-gram
+    set and all other sets of its class that reach the similarity. Texts without
+    words are alone.
+    ``recall`` is the chance that a pair just at ``similarity`` shares a bucket; of
+    such pairs the bits lose one or two in a thousand. Closer pairs are found more surely.
+    """
+    signed, sets, found = similar_texts(docs, n, similarity, recall)
+    linked = class_members(signed, found).join(count_links(found, sets, similarity), "node", "left").select(
+        "node", F.col("first.doc_id").alias("class_id"), "class_size", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     return signed.select("doc_id", "node").join(linked, "node", "left").select(
         "doc_id",
         F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
