@@ -92,6 +92,18 @@ def test_all_links_of_a_dense_group_are_counted(table):
     assert {r.n_links for r in ngram_join.near_duplicates(table(rows)).collect()} == {299}
 
 
+def test_texts_are_told_apart_without_their_ids(table):
+    def text(name):
+        return " ".join(f"{name}{i}" for i in range(60))
+
+    rows = [(None, text("a")), (None, text("a") + " end"), (None, text("a") + " end"), (1, text("b")), (1, text("c")), (2, text("b") + " end"), (3, text("c") + " end")]
+    found = Counter((r.doc_id, r.class_id, r.class_size, r.n_links) for r in ngram_join.near_duplicates(table(rows)).collect())
+    assert found == Counter({(None, None, 3, 1): 1, (None, None, 3, 2): 2, (1, 1, 2, 1): 2, (2, 1, 2, 1): 1, (3, 1, 2, 1): 1})
+    kept = {(r.doc_id, r.text) for r in ngram_join.keep_one_per_class(table(rows)).collect()}
+    assert {r for r in kept if r[0]} == {(1, text("b")), (1, text("c"))}
+    assert len({r for r in kept if r[0] is None}) == 1
+
+
 def test_short_texts_keep_their_links(table):
     chance = random.Random(3)
     rows = []

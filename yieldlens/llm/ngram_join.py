@@ -205,8 +205,8 @@ def similar_texts(docs: DataFrame, n: int, similarity: float, recall: float) ->
 
     pairs = with_end("first").union(with_end("last")).distinct()
 
-    one_each = signed.join(known.select("node"), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.join(one_each, "doc_id").dropDuplicates(["node"]).select("node", "text")
+    one_each = signed.join(known.select("node"), "node").groupBy("node").agg(F.min("key").alias("key"))
+    texts = docs.join(one_each, "key").dropDuplicates(["key"]).select("node", "text")
     sets = materialize(full_sets(texts, n))
     links = materialize(verified(pairs, sets, similarity))
 
@@ -336,8 +336,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall
     )
 
 
-def keep_one_per_class(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each class, the smallest ``doc_id`` stays, and rows without an id."""
-    found = near_duplicates(docs)
-    extra = found.where("doc_id != class_id").select(F.col("doc_id").alias("extra")).distinct()
-    return docs.join(extra, docs.doc_id == extra.extra, "left_anti")
+def keep_one_per_class(docs: DataFrame, n: int = 5, similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each class, the row with the smallest ``doc_id`` stays.
+
+    Rows that repeat both id and text are treated alike.
+    """
+    signed, _, found = similar_texts(docs, n, similarity, recall)
+    extra = signed.join(class_members(signed, found), "node").where(F.col("key") != F.col("first.key")).select(F.col("key").alias("extra")).distinct()
+    return docs.join(extra, row_key(docs) == extra.extra, "left_anti")
