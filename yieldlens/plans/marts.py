@@ -300,9 +300,10 @@ NEW_DEAL_COLUMNS = [
 ]
 
 
-def deal_history(ledger: DataFrame, ids_since: dt.date = dt.date.min) -> DataFrame:
+def deal_history(ledger: DataFrame, ids_since: dt.date | None = None) -> DataFrame:
     """Per deal name over all history: first and last date, distinct active days, rows, exact revenue,
-    the attributes of one row on the latest date, and the list of raw ids on rows from ``ids_since`` on."""
+    the attributes of one row on the latest date, and the list of raw ids (only of rows from ``ids_since`` on, if given)."""
+    ids = F.col("deal_id") if ids_since is None else F.when(F.col("date") >= F.lit(ids_since), F.col("deal_id"))
     latest = F.max(F.struct("date", "business_line", "dsp_group_name", "account"))
     return ledger.groupBy("deal_name").agg(
         F.min("date").alias("first_seen"),
@@ -311,7 +312,7 @@ def deal_history(ledger: DataFrame, ids_since: dt.date = dt.date.min) -> DataFra
         F.count(F.lit(1)).alias("rows"),
         F.sum("revenue").alias("rev"),
         latest.alias("latest"),
-        sorted_id_list(F.when(F.col("date") >= F.lit(ids_since), F.col("deal_id")), empty_as_null=False).alias("deal_ids"),
+        sorted_id_list(ids, empty_as_null=False).alias("deal_ids"),
     )
 
 
