@@ -9,10 +9,23 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlens.llm import exact_index, line_chunks, ngram_join, packing, quality_rules, repeats, segment_bpe, token_counts, token_files, toxicity
+from yieldlens.llm import (
+    centroids,
+    exact_index,
+    license_notices,
+    line_chunks,
+    ngram_join,
+    packing,
+    quality_rules,
+    repeats,
+    segment_bpe,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from yieldlens.llm.pieces import tokenizer_file
 from yieldlens.session import store_path
 
@@ -85,3 +98,33 @@ def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled ones that are not held out."""
     return toxicity.score(documents(spark, source_dir), spark.read.parquet(f"{source_dir}/labels.parquet"))
+
+
+def named_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licenses that every document names: word for word (``base_labels``), and also with typing errors (``labels``).
+
+    ``n_base`` counts the places of exact notices, and ``first_word`` and
+    ``last_word`` are where the first and last of them begin. ``score`` is the
+    likeness of the best notice, 0 without any.
+    """
+    found = license_notices.find_notices(documents(spark, source_dir))
+    exact = F.filter("found", lambda x: x["exact"])
+
+    def joined(of: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(of["label"])), ",")
+
+    return found.select(
+        "doc_id", "n_words",
+        F.size(exact).cast("long").alias("n_base"),
+        F.array_min(exact["first_word"]).alias("first_word"),
+        F.array_max(exact["first_word"]).alias("last_word"),
+        joined(exact).alias("base_labels"),
+        joined(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max("found.likeness"), F.lit(0.0)).alias("score"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cluster of every embedding, its squared distance to the centroid, and how tight the clusters are."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    return centroids.with_inertia(*centroids.cluster_vectors(vectors))
