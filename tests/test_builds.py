@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -14,6 +15,7 @@ from tests.oracle import assert_same_rows
 from yieldlens.config import Calendar
 from yieldlens.plans import builds, marts
 from yieldlens.plans.checks import DEFAULT_SINCE, ntz
+from yieldlens.sources import snapshots
 from yieldlens.sources.schemas import FACT_TABLES, columns_schema
 from yieldlens.sources.snapshots import read_csv_snapshot, read_latest_snapshot, write_csv_snapshot, write_dated_snapshot
 from yieldlens.sources.tables import Sources
@@ -64,6 +66,68 @@ def test_latest_dated_snapshot(spark):
     assert history == 2
 
 
+@pytest.mark.parametrize("stopped_at", ["history", "current copy", "release"])
+def test_stopped_snapshot_leaves_the_previous_one(spark, monkeypatch, stopped_at):
+    root = _fresh_dir("dated")
+    schema = columns_schema("k string, v bigint, snapshot_date date")
+    write_dated_snapshot(spark.createDataFrame([("a", 1)], "k string, v bigint"), root, dt.date(2026, 8, 6))
+    unreadable = F.raise_error(F.lit("stopped")).cast("bigint")
+    after = {"history": 0, "current copy": 1}.get(stopped_at)
+    writes = iter(range(10))
+    parquet = DataFrameWriter.parquet
+
+    def stop_here(writer, path, *args, **kw):
+        return stopped_write(path) if next(writes) == after else parquet(writer, path, *args, **kw)
+
+    def stopped_write(path):
+        # What a stop leaves: a folder with unfinished files only.
+        os.makedirs(f"{path}/_temporary/0", exist_ok=True)
+        spark.range(1).select(unreadable).collect()
+
+    def stopped_release(*args):
+        stopped_write(f"{root}/releases")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stop_here)
+    if stopped_at == "release":
+        monkeypatch.setattr(snapshots, "release", stopped_release)
+    with pytest.raises(Exception, match="stopped"):
+        write_dated_snapshot(spark.createDataFrame([("a", 2)], "k string, v bigint"), root, dt.date(2026, 8, 7))
+    monkeypatch.undo()
+    assert [r["v"] for r in read_latest_snapshot(spark, root, schema).collect()] == [1]
+    write_dated_snapshot(spark.createDataFrame([("a", 3)], "k string, v bigint"), root, dt.date(2026, 8, 7))
+    assert [r["v"] for r in read_latest_snapshot(spark, root, schema).collect()] == [3]
+
+
+def test_snapshot_without_a_current_copy(spark):
+    root = _fresh_dir("dated")
+    with pytest.raises(FileNotFoundError):
+        read_latest_snapshot(spark, root, columns_schema("v bigint, snapshot_date date"))
+    for day in (6, 7):
+        spark.range(day, day + 1).select(F.col("id").alias("v")).write.parquet(f"{root}/history/snapshot_date=2026-08-0{day}")
+    assert [r["v"] for r in read_latest_snapshot(spark, root, columns_schema("v bigint, snapshot_date date")).collect()] == [7]
+
+
+@pytest.mark.parametrize("stopped_at", ["open_auction", "weekly_revenue", "release"])
+def test_stopped_build_leaves_the_previous_one(spark, monkeypatch, stopped_at):
+    src, store = Sources(spark, data_dir(FOLDER)), _fresh_dir("stopped")
+    names = ["open_auction", "weekly_revenue"]
+    builds.report_build(src, store, names=names)
+    before = builds.current_build(spark, store)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    if stopped_at == "release":
+        monkeypatch.setattr(builds, "release", stop)
+    else:
+        monkeypatch.setitem(builds.MART_BUILDERS, stopped_at, stop)
+    with pytest.raises(RuntimeError):
+        builds.report_build(src, store, Calendar(as_of=dt.date(2026, 8, 6)), names)
+    monkeypatch.undo()
+    assert builds.current_build(spark, store) == before
+    assert all(builds.read_mart(spark, before[0], name).count() > 0 for name in names)
+
+
 @pytest.fixture(scope="module")
 def built(spark):
     src = Sources(spark, data_dir(FOLDER))

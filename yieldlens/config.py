@@ -66,7 +66,3 @@ class Calendar:
 
 DEFAULT = Calendar()
 MISSING_LABEL = "—"
-
-
-def to_date(value: dt.date | str) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)

@@ -1,9 +1,8 @@
 """Report builds: store the marts, reload them, refresh quarters and apply late corrections.
 
 A build writes every mart into a fresh build folder under the store, with the
-build date stored beside the rows, and only then points the store's
-``current`` marker at it; a failed mart therefore leaves the previous build
-in place. The four quarter-grained marts are stored partitioned by quarter,
+build date stored beside the rows, and only then releases it to readers; a
+run that fails or is stopped therefore leaves the previous build in place. The four quarter-grained marts are stored partitioned by quarter,
 so a correction run recomputes only the quarters that received late rows. It
 publishes a new build as well. Superseded builds stay until their owner deletes
 them.
@@ -19,14 +18,14 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from yieldlens.config import DEFAULT, Calendar
 from yieldlens.functions.periods import add_months, quarter_start, quarters_through
 from yieldlens.plans import marts
 from yieldlens.plans.checks import bidder_lookup_conflicts, correction_quarters
 from yieldlens.sources.schemas import columns_schema
-from yieldlens.sources.snapshots import path_exists, read_parquet, refresh_partitions
+from yieldlens.sources.snapshots import newest_release, path_exists, read_parquet, refresh_partitions, release
 from yieldlens.sources.tables import Sources
 
 MART_SCHEMAS: dict[str, StructType] = {
@@ -91,11 +90,10 @@ QUARTER_MARTS: dict[str, QuarterMart] = {
     "brand_coverage": QuarterMart(("partner_ledger", "bid_responses"), lambda c: c.brand_from, _quarter_end),
 }
 
-CURRENT_MARKER = "current"
 # Spark leaves this file in a folder once all of a write is in place.
 FINISHED = "_SUCCESS"
 RULES_FOLDER = "rules/line_rules"
-CURRENT_SCHEMA = columns_schema("build string, as_of date")
+AS_OF = StructField("as_of", DateType())
 
 
 def _write_mart(df: DataFrame, path: str, name: str, as_of: dt.date) -> None:
@@ -117,35 +115,29 @@ def read_mart(spark: SparkSession, build_path: str, name: str) -> DataFrame:
 
 def read_stored(spark: SparkSession, table_path: str, name: str) -> DataFrame:
     """A stored mart table at ``table_path`` with the mart's declared schema plus ``as_of``."""
-    schema = StructType(list(MART_SCHEMAS[name].fields) + [CURRENT_SCHEMA["as_of"]])
+    schema = StructType(list(MART_SCHEMAS[name].fields) + [AS_OF])
     return read_parquet(spark, table_path, schema)
 
 
 def current_build(spark: SparkSession, store: str) -> tuple[str, dt.date]:
     """Folder and build date of the store's current build."""
-    if not path_exists(spark, f"{store}/{CURRENT_MARKER}"):
+    current = newest_release(spark, store)
+    if not current:
         raise FileNotFoundError(f"no report build under {store}")
-    row = read_parquet(spark, f"{store}/{CURRENT_MARKER}", CURRENT_SCHEMA).collect()[0]
-    return f"{store}/{row['build']}", row["as_of"]
+    return f"{store}/{current['folder']}", current["as_of"]
 
 
 def _new_build(cal: Calendar) -> str:
     return f"build-{cal.as_of.isoformat()}-{uuid.uuid4().hex[:12]}"
 
 
-def _publish(spark: SparkSession, store: str, build: str, cal: Calendar) -> None:
-    """Point the store at a finished build."""
-    marker = spark.createDataFrame([(build, cal.as_of)], CURRENT_SCHEMA)
-    marker.coalesce(1).write.mode("overwrite").parquet(f"{store}/{CURRENT_MARKER}")
-
-
 def report_build(src: Sources, store: str, cal: Calendar = DEFAULT, names: list[str] | None = None) -> DataFrame:
     """Compute and store the nine marts for ``cal.as_of``; returns (mart, rows, as_of).
 
     Lookup keys listed more than once multiply revenue, so they are logged first.
 
-    Each mart is one Spark write; any failure aborts before the current
-    marker moves, so readers keep the previous build.
+    Each mart is one Spark write; any failure aborts before the build is
+    released, so readers keep the previous one.
     """
     spark = src.spark
     names = names or list(MART_BUILDERS)
@@ -158,7 +150,7 @@ def report_build(src: Sources, store: str, cal: Calendar = DEFAULT, names: list[
         _write_mart(MART_BUILDERS[name](src, cal), f"{path}/{name}", name, cal.as_of)
     # The line rules travel with the build, so views can be rebuilt from the store alone.
     src.line_rules.write.mode("overwrite").parquet(f"{path}/{RULES_FOLDER}")
-    _publish(spark, store, build, cal)
+    release(spark, store, build, cal.as_of)
     return mart_counts(spark, path, names, cal.as_of)
 
 
@@ -241,5 +233,5 @@ def correction_refresh(src: Sources, store: str, since: dt.datetime, cal: Calend
         anew = builder(src.restricted({t: _quarter_predicate(quarters) for t in spec.tables}), cal)
         _write_mart(stays.unionByName(anew) if quarters else stays, f"{path}/{name}", name, as_of)
     read_parquet(spark, f"{old}/{RULES_FOLDER}").write.parquet(f"{path}/{RULES_FOLDER}")
-    _publish(spark, store, build, cal)
+    release(spark, store, build, cal.as_of)
     return mart_counts(spark, path, list(MART_BUILDERS)).select("mart", "rows")

@@ -8,14 +8,16 @@ interrupted run left. Reads always pass a declared schema.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
 
 from yieldlens.session import materialize
+from yieldlens.sources.schemas import columns_schema
 
 CSV_OPTIONS = {
     "header": "true",
@@ -28,14 +30,6 @@ CSV_OPTIONS = {
 }
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
-    writer = df.write.mode("overwrite")
-    cols = list(partition_by)
-    if cols:
-        writer = writer.partitionBy(*cols)
-    writer.parquet(path)
-
-
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
@@ -92,18 +86,42 @@ def read_csv_snapshot(spark: SparkSession, path: str, schema: StructType, option
     return raw.select(*cols)
 
 
+RELEASES = "releases"
+RELEASE_SCHEMA = columns_schema("number bigint, folder string, as_of date")
+
+
+def newest_release(spark: SparkSession, root: str) -> Row | None:
+    """The last release under ``root``: its number, the folder readers should take, and its date."""
+    path = f"{root}/{RELEASES}"
+    return read_parquet(spark, path, RELEASE_SCHEMA).orderBy(F.desc("number")).first() if path_exists(spark, path) else None
+
+
+def release(spark: SparkSession, root: str, folder: str, as_of: dt.date) -> None:
+    """Make a finished folder under ``root`` the one that readers take.
+
+    A release is one small file that is added and never changed. A run that is
+    stopped at any step, this one included, leaves the release before it as it was.
+    """
+    last = newest_release(spark, root)
+    row = (last["number"] + 1 if last else 1, folder, as_of)
+    spark.createDataFrame([row], RELEASE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{RELEASES}")
+
+
 def write_dated_snapshot(df: DataFrame, root: str, snapshot_date: dt.date) -> None:
-    """Store ``df`` as the current copy and as the dated copy of ``snapshot_date``; older dated copies stay."""
+    """Store ``df`` as the dated copy of ``snapshot_date`` and as the current copy; older dated copies stay."""
     dated = df.withColumn("snapshot_date", F.lit(snapshot_date))
     (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(f"{root}/history"))
-    dated.write.mode("overwrite").parquet(f"{root}/current")
+    folder = f"current-{uuid.uuid4().hex}"
+    dated.write.parquet(f"{root}/{folder}")
+    release(df.sparkSession, root, folder, snapshot_date)
 
 
 def read_latest_snapshot(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """The current copy if present, else the dated copy with the greatest snapshot date, else an error."""
-    if path_exists(spark, f"{root}/current"):
-        return read_parquet(spark, f"{root}/current", schema)
+    current = newest_release(spark, root)
+    if current:
+        return read_parquet(spark, f"{root}/{current['folder']}", schema)
     if path_exists(spark, f"{root}/history"):
         hist = read_parquet(spark, f"{root}/history", schema)
         latest = hist.agg(F.max("snapshot_date")).collect()[0][0]
