@@ -6,6 +6,8 @@ cast to double, so results do not depend on summation order or partitioning.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -112,3 +114,25 @@ def fixed_text(value: Column | str, digits: int = 2) -> Column:
     """A number as text with a fixed number of decimals and no thousands separator."""
     v = _c(value)
     return F.when(v.isNotNull(), F.format_string(f"%.{digits}f", v.cast("double")))
+
+
+def number_text(value: Column | str, digits: int = 2) -> Column:
+    """A number as plain text with fixed decimals, halves rounded away from zero: no exponent, no separators, no '-0.00'.
+
+    A double counts as the decimal number that it is shown as.
+    """
+    return F.round(_c(value).cast("decimal(38,10)"), digits).cast(f"decimal(38,{digits})").cast("string")
+
+
+def ratio_text(numerator: Column, denominator: Column, digits: int = 2) -> Column:
+    """The quotient of two whole numbers as ``number_text``; NULL when the denominator is 0.
+
+    It is rounded once, from the exact quotient: twice the numerator plus the
+    denominator, less its remainder, is a whole multiple of twice the denominator.
+    """
+    bottom = F.when(denominator != 0, F.abs(denominator)).cast("decimal(20,0)") * 2
+    top = F.abs(numerator).cast("decimal(28,0)") * (2 * 10**digits) + bottom / 2
+    units = (top - top % bottom) / bottom
+    sign = F.signum(numerator.cast("double")) * F.signum(denominator.cast("double"))
+    one = F.lit(Decimal(1).scaleb(-digits))
+    return (F.when(sign < 0, -units).otherwise(units).cast("decimal(20,0)") * one).cast("string")

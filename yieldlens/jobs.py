@@ -26,6 +26,7 @@ from yieldlens.plans import (
     deal_views,
     details,
     explore,
+    exports,
     marts,
     report_views,
 )
@@ -266,6 +267,17 @@ def weekly_change_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return export
 
 
+def commercial_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the commercial view as CSV in display order and returns its cells as read back."""
+    src = _src(spark, source_dir)
+    return exports.commercial_export(marts.commercial_activity(src), src.line_rules, report_store(spark, source_dir, "exports", "commercial"))
+
+
+def deal_metrics_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the metrics of every deal as CSV and returns its lines as read back."""
+    return exports.deal_metrics_export(_deals(spark, source_dir), report_store(spark, source_dir, "exports", "deal_metrics"))
+
+
 def brand_dsp_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return brand_views.brand_dsp_ranking(marts.brand_coverage(_src(spark, source_dir)))
 
@@ -324,6 +336,14 @@ def period_axis(spark: SparkSession, source_dir: str) -> DataFrame:
                                     _splice(src), marts.new_deals(src), marts.new_deal_daily(src))
 
 
+def view_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    # The view with its totals only: these don't depend on the quarters shown.
+    oa = marts.open_auction(src)
+    return report_views.view_search([" TRAVEL ", "00001"], deal_views.open_auction_overview(oa, oa), marts.brand_coverage(src),
+                                    campaign_views.reactivation_targets(_splice(src)), marts.new_deals(src))
+
+
 def facet_values(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
     return report_views.facet_values(marts.commercial_activity(src), marts.consolidated_deals(src), marts.open_auction(src),
@@ -368,6 +388,15 @@ def quarter_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.drop("as_of")
 
 
+def view_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the marts, write every view of the build as CSV, and list what was written."""
+    store = report_store(spark, source_dir, "exports")
+    builds.report_build(_src(spark, source_dir), store)
+    stored, _ = builds.load_marts(spark, store)
+    path, _ = builds.current_build(spark, store)
+    return exports.view_exports(stored, f"{path}/exports")
+
+
 def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.dashboard_refresh(_src(spark, source_dir), report_store(spark, source_dir, "dashboard"))
 

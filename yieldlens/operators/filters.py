@@ -106,3 +106,18 @@ def search_predicate(columns: Sequence[str], text: str | None) -> Column:
     for c in columns:
         pred = pred | F.lower(F.coalesce(F.col(c), F.lit(""))).contains(F.lit(needle))
     return pred
+
+
+def matching_terms(df: DataFrame, columns: Sequence[str], terms: Iterable[str]) -> DataFrame:
+    """Every row once per term that one of ``columns`` contains, with that ``term``.
+
+    Terms are trimmed and compared in lower case, as literal text. NULL matches
+    nothing, and blank terms are left out. All terms are sought in one pass.
+    """
+    wanted = [t.strip() for t in terms if t.strip()]
+    if not wanted:
+        return df.select(F.lit("").alias("term"), "*").limit(0)
+    needles = F.array_distinct(F.array(*[F.lower(F.lit(t)) for t in wanted]))
+    fields = F.array(*[F.lower(c) for c in columns])
+    found = F.filter(needles, lambda term: F.exists(fields, lambda field: F.coalesce(field.contains(term), F.lit(False))))
+    return df.select(F.explode(found).alias("term"), "*")

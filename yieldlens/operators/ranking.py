@@ -75,6 +75,20 @@ def head_entities(entities: DataFrame, group_keys: Sequence[str], entity_keys: S
     return ranked.filter(keep).select(*group_keys, *entity_keys, total, "rank", "through")
 
 
+def hierarchy_order(levels: Sequence[str], measure: str) -> list[Column]:
+    """Sort terms that put the largest value of each level first, then the largest values within it.
+
+    ``levels`` go from the outermost to the innermost key. A value's size is the
+    sum of ``measure`` over all rows below it; values of equal size follow by
+    name, NULL last.
+    """
+    terms = []
+    for depth in range(1, len(levels) + 1):
+        within = Window.partitionBy(*levels[:depth])
+        terms += [F.sum(measure).over(within).desc_nulls_last(), F.col(levels[depth - 1]).asc_nulls_last()]
+    return terms
+
+
 def top_n_keys(df: DataFrame, key: Column, measure: str, n: int) -> DataFrame:
     """The ``n`` keys with the largest summed measure (ties by key ascending) as column ``_key``."""
     totals = df.groupBy(key.alias("_key")).agg(F.sum(measure).alias("_total"))

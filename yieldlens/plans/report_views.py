@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql.window import Window
 from yieldlens.config import MISSING_LABEL
 from yieldlens.functions.cleaning import cents
 from yieldlens.functions.periods import month_of
+from yieldlens.operators.filters import matching_terms
 
 
 def period_axis(commercial: DataFrame, deals: DataFrame, oa: DataFrame, splice: DataFrame, new: DataFrame,
@@ -59,3 +61,23 @@ def facet_values(commercial: DataFrame, deals: DataFrame, oa: DataFrame, brands:
     scores = values.groupBy("facet", "value").agg(F.sum("amount").alias("_score"))
     w = Window.partitionBy("facet").orderBy(F.col("_score").desc_nulls_last(), F.col("value"))
     return scores.select("facet", "value", F.col("_score").cast("double").alias("score"), F.row_number().over(w).cast("long").alias("rank"))
+
+
+def view_search(terms: Iterable[str], oa_overview: DataFrame, brands: DataFrame, targets: DataFrame, new: DataFrame) -> DataFrame:
+    """Entities of the open-auction, brand, reactivation and new-deal views that hold a search term.
+
+    One row per term, view and entity, however many of its fields match. The
+    amount is the entity's revenue, or the loss of a reactivation target.
+    """
+    by_brand = brands.groupBy("dsp_group_name", "adomain").agg(F.sum(cents("rev_gross")).cast("double").alias("amount"))
+    sought = {
+        "open_auction": (oa_overview.filter("quarter is null"), "ad_name", "revenue", ["ad_name"]),
+        "brands": (by_brand, "adomain", "amount", ["adomain"]),
+        "reactivation": (targets, "deal_name", "loss", ["deal_name", "deal_ids"]),
+        "new_deals": (new, "deal_name", "revenue_since_activation", ["deal_name", "dsp_group_name", "account", "deal_ids"]),
+    }
+    parts = []
+    for view, (df, name, amount, fields) in sought.items():
+        kept = [(F.col(c) if c in df.columns else F.lit(None).cast("string")).alias(c) for c in ("dsp_group_name", "business_line")]
+        parts.append(matching_terms(df, fields, terms).select("term", F.lit(view).alias("view"), *kept, F.col(name).alias("name"), F.col(amount).alias("amount")))
+    return reduce(DataFrame.unionByName, parts)
