@@ -13,6 +13,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from yieldlens.config import DEFAULT, Calendar
@@ -38,6 +39,7 @@ from yieldlens.sources.snapshots import (
     write_dated_snapshot,
 )
 from yieldlens.sources.tables import Sources
+from yieldlens.streaming import deal_days
 
 
 def _src(spark: SparkSession, source_dir: str) -> Sources:
@@ -397,6 +399,19 @@ def view_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     return exports.view_exports(stored, f"{path}/exports")
 
 
+def deal_day_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the stored daily figures per deal up to date with the ledger and return them.
+
+    A ledger that was written anew, so that its oldest file is another one, gets a new table.
+    """
+    ledger = f"{source_dir}/partner_ledger.parquet"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(ledger)
+    written = files.agg(F.min("modificationTime").cast("double")).first()[0]
+    store = report_store(spark, source_dir, "deal-days", str(written))
+    deal_days.follow_ledger(spark, ledger, store)
+    return deal_days.shown_days(deal_days.deal_days(spark, store))
+
+
 def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.dashboard_refresh(_src(spark, source_dir), report_store(spark, source_dir, "dashboard"))
 

@@ -316,16 +316,22 @@ def deal_history(ledger: DataFrame, ids_since: dt.date | None = None) -> DataFra
     )
 
 
-def new_deals(src: Sources, cal: Calendar = DEFAULT, since: dt.date | None = None) -> DataFrame:
+def new_deals(src: Sources, cal: Calendar = DEFAULT, since: dt.date | None = None, days: DataFrame | None = None) -> DataFrame:
     """Deals first seen on or after ``since`` whose latest line is tracked (not NULL, house or open market).
 
     Activation is the first date over all history, so the scan cannot be
     limited by date; attributes come together from one row on the latest date.
     All rows of a new deal are as recent, so ids of older rows are not gathered.
+    With the stored ``days`` of all deals, these tell which deals are new, and
+    only ledger rows from ``since`` on are read.
     """
     since = since or cal.since
     v = cal.vocab
-    hist = deal_history(src.partner_ledger.select("deal_name", "date", "business_line", "dsp_group_name", "account", "revenue", "deal_id"), since)
+    ledger = src.partner_ledger.select("deal_name", "date", "business_line", "dsp_group_name", "account", "revenue", "deal_id")
+    if days is not None:
+        names = days.groupBy(F.col("deal_name").alias("_name")).agg(F.min("date").alias("_first")).filter(F.col("_first") >= F.lit(since))
+        ledger = ledger.filter(F.col("date") >= F.lit(since)).join(names, F.col("deal_name").eqNullSafe(F.col("_name")), "left_semi")
+    hist = deal_history(ledger, since)
     out = hist.filter(F.col("first_seen") >= F.lit(since)).select(
         "deal_name",
         F.col("first_seen").alias("activation_date"),
@@ -340,15 +346,16 @@ def new_deals(src: Sources, cal: Calendar = DEFAULT, since: dt.date | None = Non
     return out.filter(F.col("business_line").isNotNull() & ~F.col("business_line").isin(v.house_line, v.open_market_line))
 
 
-def new_deal_daily(src: Sources, cal: Calendar = DEFAULT, since: dt.date | None = None) -> DataFrame:
+def new_deal_daily(src: Sources, cal: Calendar = DEFAULT, since: dt.date | None = None, days: DataFrame | None = None) -> DataFrame:
     """Daily revenue of every deal name first seen on or after ``since``, whatever its line.
 
     Rows are reduced to (deal, day) first; the first-seen test is a window over
-    those daily rows, so no raw row crosses the shuffle twice.
+    those daily rows, so no raw row crosses the shuffle twice. The stored
+    ``days`` of all deals take the place of the ledger.
     """
     since = since or cal.since
     daily = (
-        src.partner_ledger.filter(F.col("deal_name").isNotNull())
+        (src.partner_ledger if days is None else days).filter(F.col("deal_name").isNotNull())
         .groupBy("deal_name", "date")
         .agg(F.sum("revenue").alias("_rev"))
     )
