@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from decimal import Decimal
 
 import duckdb
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from yieldlens import jobs
 from yieldlens.config import DEFAULT
+from yieldlens.operators import ranking
 from yieldlens.plans import checks, deal_views, details, marts
 from yieldlens.session import materialize
 from yieldlens.sources.tables import Sources
@@ -140,3 +142,23 @@ def test_build_changes_add_up(spark, folder):
     assert all(r.change == ("added" if k not in old else "removed" if k not in new else "changed") for k, r in found.items())
     difference = sum(r.rev_gross or 0 for r in new.values()) - sum(r.rev_gross or 0 for r in old.values())
     assert sum(r.revenue_change for r in found.values()) == pytest.approx(difference, abs=0.01)
+
+
+def test_large_groups_are_ranked_in_several_tasks(spark, monkeypatch):
+    # Made-up rows: one group holds nearly all of them, and many have equal values.
+    rows = [("hot" if i % 10 else None, f"item{i * 7919 % 1000:03}" if i else None, Decimal(i % 13)) for i in range(1000)]
+    stored = []
+    monkeypatch.setattr(ranking, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.createDataFrame(rows, "g string, item string, v decimal(10,2)")
+        found = ranking.running_places(df, ["g"], [F.desc("v"), F.asc_nulls_last("item")], "v").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert stored[0].where("g = 'hot'").select("_range").distinct().count() > 4
+    expected = {}
+    for g in ("hot", None):
+        mine = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1] is None, r[1] or ""))
+        for i, r in enumerate(mine):
+            expected[r[:2]] = (i + 1, sum(x[2] for x in mine[:i]), sum(x[2] for x in mine))
+    assert {(r.g, r.item): (r["rank"], r.before, r.group_total) for r in found} == expected

@@ -3,7 +3,8 @@
 Windows here run over aggregated rows (one row per brand or deal), never over
 raw facts. Where only the first K entities of a group can matter, the plan
 filters ``row_number() <= K`` so Spark inserts a group limit before the
-shuffle and a hot group never sends more than K rows per map task. Sides
+shuffle and a hot group never sends more than K rows per map task. Where all
+can matter, ``running_places`` ranks a group in many tasks. Sides
 derived inside a plan (group totals, head sets) carry no broadcast hint:
 adaptive execution measures them at run time and broadcasts them when small.
 """
@@ -18,12 +19,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from yieldlens.operators.joins import join_null_safe
+from yieldlens.session import materialize
 
 
 def _share(value: float) -> Column:
     return F.lit(Decimal(repr(value))).cast("decimal(12,9)")
 
 
+def running_places(df: DataFrame, group_keys: Sequence[str], order: Sequence[Column], measure: str) -> DataFrame:
+    """Every row with its ``rank`` in its group, the sum of ``measure`` ``before`` it, and the ``group_total``.
+
+    ``order`` must be a total order within a group. The rows are dealt to tasks
+    by ranges of group and order, so that a large group spreads over many tasks.
+    Each range is numbered and summed on its own, starting from the count and sum
+    of the group's ranges before it. The ranges are stored once, as a repeated
+    task could cut them elsewhere.
+    """
+    dealt = materialize(df.repartitionByRange(*group_keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranges = dealt.groupBy(*group_keys, "_range").agg(F.count("*").alias("_rows"), F.sum(measure).alias("_sum"))
+    # A group has at most one row per task here.
+    group = Window.partitionBy(*group_keys)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.select(*group_keys, "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
+                           F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum_before"), F.sum("_sum").over(group).alias("group_total"))
+    within = Window.partitionBy(*group_keys, "_range").orderBy(*order)
+    ahead = F.coalesce(F.sum(measure).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = dealt.withColumn("_rank", F.row_number().over(within)).withColumn("_ahead", ahead)
+    joined = join_null_safe(placed, starts, [*group_keys, "_range"])
+    return joined.select(*df.columns, (F.col("_rows_before") + F.col("_rank")).alias("rank"),
+                         (F.col("_sum_before") + F.col("_ahead")).alias("before"), "group_total")
+
+
 def coverage_places(df: DataFrame, group_keys: Sequence[str], item_key: str, measure: str, share: float) -> DataFrame:
     """Every item with its ``group_total``, the sum of the items ``before`` it, and whether ``kept``.
 
@@ -31,10 +57,8 @@ def coverage_places(df: DataFrame, group_keys: Sequence[str], item_key: str, mea
     with NULL last. An item is kept while ``before`` is below ``share`` of its
     group total, so the item that crosses the line is kept.
     """
-    part = Window.partitionBy(*group_keys)
-    ahead = part.orderBy(F.col(measure).desc(), F.col(item_key).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    placed = df.withColumn("group_total", F.sum(measure).over(part)).withColumn("before", F.coalesce(F.sum(measure).over(ahead), F.lit(0)))
-    return placed.withColumn("kept", F.col("before") < _share(share) * F.col("group_total"))
+    placed = running_places(df, group_keys, [F.col(measure).desc(), F.col(item_key).asc_nulls_last()], measure)
+    return placed.drop("rank").withColumn("kept", F.col("before") < _share(share) * F.col("group_total"))
 
 
 def coverage_head(df: DataFrame, group_keys: Sequence[str], item_key: str, measure: str, share: float) -> DataFrame:
@@ -51,7 +75,8 @@ def head_entities(entities: DataFrame, group_keys: Sequence[str], entity_keys: S
     sum of totals ranked at or above. An entity is head if ``rank <= min_n``,
     or ``rank <= max_n`` and ``through <= coverage x group total``; the entity
     that crosses the line is tail. Without ``max_n`` the coverage alone decides;
-    with it, at most ``max(min_n, max_n)`` rows per group are ranked.
+    with it, at most ``max(min_n, max_n)`` rows per group are ranked. Either way
+    a large group spreads over tasks.
 
     Returns group keys, entity keys, the entity's ``total``, ``rank`` and
     ``through`` of head entities.
@@ -59,15 +84,16 @@ def head_entities(entities: DataFrame, group_keys: Sequence[str], entity_keys: S
     if not 0 < coverage <= 1:
         raise ValueError("coverage must be in (0, 1]")
     order = [F.col(total).desc(), *[F.col(k).asc_nulls_last() for k in entity_keys]]
-    w = Window.partitionBy(*group_keys).orderBy(*order)
-    ranked = entities.withColumn("rank", F.row_number().over(w))
-    if max_n is not None:
-        ranked = ranked.filter(F.col("rank") <= max(min_n, max_n))
-    running = Window.partitionBy(*group_keys).orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = ranked.withColumn("through", F.sum(total).over(running))
-    # One row per group; adaptive execution broadcasts it at run time when it is small.
-    totals = entities.groupBy(*group_keys).agg(F.sum(total).alias("_group_total"))
-    ranked = join_null_safe(ranked, totals, list(group_keys), "inner")
+    if max_n is None:
+        placed = running_places(entities, group_keys, order, total)
+        ranked = placed.withColumn("through", F.col("before") + F.col(total)).withColumnRenamed("group_total", "_group_total")
+    else:
+        first = entities.withColumn("rank", F.row_number().over(Window.partitionBy(*group_keys).orderBy(*order)))
+        running = Window.partitionBy(*group_keys).orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = first.filter(F.col("rank") <= max(min_n, max_n)).withColumn("through", F.sum(total).over(running))
+        # One row per group; adaptive execution broadcasts it at run time when it is small.
+        totals = entities.groupBy(*group_keys).agg(F.sum(total).alias("_group_total"))
+        ranked = join_null_safe(ranked, totals, list(group_keys), "inner")
     covered = F.col("through") <= _share(coverage) * F.col("_group_total")
     if max_n is not None:
         covered = covered & (F.col("rank") <= max_n)
