@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
 from yieldlens.config import Calendar
-from yieldlens.plans import builds, marts
+from yieldlens.plans import builds, campaign_views, marts
 from yieldlens.plans.checks import DEFAULT_SINCE, ntz
 from yieldlens.sources import snapshots
-from yieldlens.sources.schemas import FACT_TABLES, columns_schema
+from yieldlens.sources.schemas import FACT_TABLES, SOURCE_SCHEMAS, columns_schema
 from yieldlens.sources.snapshots import read_csv_snapshot, read_latest_snapshot, write_csv_snapshot, write_dated_snapshot
 from yieldlens.sources.tables import Sources
 
@@ -167,3 +167,27 @@ def test_correction_refresh_equals_a_fresh_build(spark):
     for name, df in stored.items():
         fresh = builds.MART_BUILDERS[name](src, Calendar())
         assert_same_rows(df.select(*fresh.columns), fresh.toPandas())
+
+
+def test_marts_for_views_are_stored_once_per_source_state(spark, monkeypatch):
+    folder, store = _fresh_dir("source"), _fresh_dir("marts")
+    for name in SOURCE_SCHEMAS:
+        spark.read.parquet(f"{data_dir(FOLDER)}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    src = Sources(spark, folder)
+    first = builds.stored_marts(src, store, ["open_auction"])["open_auction"]
+    assert_same_rows(first, marts.open_auction(src).toPandas())
+    with monkeypatch.context() as m:
+        m.setattr(builds, "report_build", None)
+        builds.stored_marts(src, store, ["open_auction"])
+    before = first.agg(F.sum("rev_gross")).first()[0]
+    ledger = spark.read.parquet(f"{data_dir(FOLDER)}/partner_ledger.parquet")
+    ledger.write.mode("append").parquet(f"{folder}/partner_ledger.parquet")
+    again = builds.stored_marts(Sources(spark, folder), store, ["open_auction"])["open_auction"]
+    assert again.agg(F.sum("rev_gross")).first()[0] == pytest.approx(2 * before, abs=1)
+
+
+@pytest.mark.parametrize("cal", [Calendar(), Calendar(cutover=dt.date(2026, 5, 1), prior_to=dt.date(2026, 5, 15))])
+def test_spliced_months_in_one_pass(spark, cal):
+    src = Sources(spark, data_dir("sf0.01"))
+    spliced = campaign_views.splice_monthly(marts.monthly_baseline(src, cal), marts.monthly_followup(src, cal), cal)
+    assert_same_rows(marts.spliced_months(src, cal), spliced.toPandas())

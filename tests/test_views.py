@@ -16,7 +16,7 @@ import pytest
 from tests.conftest import data_dir
 from tests.oracle import assert_same_rows
 from yieldlens.config import DEFAULT, MISSING_LABEL
-from yieldlens.plans import campaign_views, commercial_views, deal_views, marts
+from yieldlens.plans import builds, campaign_views, commercial_views, deal_views, marts
 from yieldlens.sources.tables import Sources
 
 FOLDERS = ["sf0.01", "odd"]
@@ -266,3 +266,19 @@ def test_deal_page_is_a_slice_of_the_sorted_totals(mart_set, page):
     assert totals_row["rows"] == len(totals)
     assert abs(totals_row["revenue"] - sum(r["revenue"] or 0 for r in totals)) < 0.01
     overview.unpersist()
+
+
+def test_commercial_pivot_shows_rows_by_revenue(spark):
+    # Made-up cells: a DSP without name, and a connection with one product.
+    cells = [("b", "x", "p", 5.0), ("b", "x", "q", 7.0), ("b", "y", "q", 20.0), ("a", "x", "p", 1.0), (None, "x", "q", 30.0)]
+    quarters = [dt.date(2026, 4, 1), dt.date(2026, 7, 1)]
+    rows = [(q, c, "Line", p, d, "ch", v, int(v)) for d, c, p, v in cells for q in quarters]
+    commercial = spark.createDataFrame(rows, builds.MART_SCHEMAS["commercial_activity"])
+    rules = spark.createDataFrame([], "business_line string, deal_type string, merged_line string")
+    found = commercial_views.commercial_pivot(commercial, rules).collect()
+    assert [(r.level, r.dsp_group_name, r.connection_type, r["product"], r.metric, r.total) for r in found if r.metric == "revenue"] == [
+        ("leaf", "b", "y", "q", "revenue", 40.0), ("leaf", "b", "x", "q", "revenue", 14.0), ("leaf", "b", "x", "p", "revenue", 10.0),
+        ("group", "b", "x", None, "revenue", 24.0), ("leaf", None, "x", "q", "revenue", 60.0), ("leaf", "a", "x", "p", "revenue", 2.0),
+        ("product", None, None, "q", "revenue", 114.0), ("product", None, None, "p", "revenue", 12.0), ("total", None, None, None, "revenue", 126.0)]
+    assert found[0]["Line | 2026 Q2"] == 20.0 and found[0]["Line | 2026 Q3 (pacing)"] == 20.0
+    assert [r.metric for r in found[:2]] == ["revenue", "impressions"] and found[1].total == 40.0

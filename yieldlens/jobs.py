@@ -159,22 +159,31 @@ def deal_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.deal_lifecycle(_src(spark, source_dir))
 
 
-# Views over freshly computed marts. The deals and brand marts resolve every
-# response row, and their views read the mart in several branches (quarter and
-# total rows, rankings joined back, axes), so those two marts are computed once
-# into the checkpoint folder and the branches read that copy. The other marts
-# are cheap to recompute, and a checkpoint would cost more than it saves.
+# Views over marts. Marts that several jobs read are stored once per state of
+# the source files. Those of the campaign views are aggregated in one pass over
+# the ledger, into the checkpoint folder, and their branches read that copy.
+
+def _stored(spark, source_dir, *names):
+    return builds.stored_marts(_src(spark, source_dir), report_store(spark, source_dir, "marts"), list(names)).values()
+
 
 def _deals(spark, source_dir):
-    return materialize(marts.consolidated_deals(_src(spark, source_dir)))
+    return next(iter(_stored(spark, source_dir, "consolidated_deals")))
 
 
 def _brands(spark, source_dir):
-    return materialize(marts.brand_coverage(_src(spark, source_dir)))
+    return next(iter(_stored(spark, source_dir, "brand_coverage")))
 
 
-def _splice(src: Sources, cal: Calendar = DEFAULT) -> DataFrame:
-    return campaign_views.splice_monthly(marts.monthly_baseline(src, cal), marts.monthly_followup(src, cal), cal)
+def _splice(spark, source_dir):
+    return materialize(marts.spliced_months(_src(spark, source_dir)))
+
+
+def _new_deals(spark, source_dir):
+    """The new deals and their daily series; the ledger before the campaign is read only for the first date of every deal."""
+    src = _src(spark, source_dir)
+    days = materialize(deal_days.day_figures(src.partner_ledger))
+    return materialize(marts.new_deals(src, days=days)), materialize(marts.new_deal_daily(src, days=days))
 
 
 def dsp_overview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -182,7 +191,7 @@ def dsp_overview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def account_overview(spark: SparkSession, source_dir: str) -> DataFrame:
-    return deal_views.account_overview(marts.consolidated_deals(_src(spark, source_dir)))
+    return deal_views.account_overview(_deals(spark, source_dir))
 
 
 def period_variation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -219,7 +228,7 @@ def deal_page(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def selected_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     selection = {"dsp": {"Avrelo", "Brimsa"}, "channel": set(), "business_line": {"Private Market - Exchange", "PMP Web - Own"}}
-    return deal_views.selected_marts(marts.consolidated_deals(_src(spark, source_dir)), selection)
+    return deal_views.selected_marts(_deals(spark, source_dir), selection)
 
 
 def dsp_any_row_deals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,13 +236,11 @@ def dsp_any_row_deals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dsp_menu_legacy(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = _src(spark, source_dir)
-    return deal_views.dsp_menu_legacy(materialize(marts.consolidated_deals(src)), marts.open_auction(src))
+    return deal_views.dsp_menu_legacy(*_stored(spark, source_dir, "consolidated_deals", "open_auction"))
 
 
 def open_auction_overview(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = _src(spark, source_dir)
-    return deal_views.open_auction_overview(marts.open_auction(src), marts.consolidated_deals(src))
+    return deal_views.open_auction_overview(*_stored(spark, source_dir, "open_auction", "consolidated_deals"))
 
 
 def deal_head_tail(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -281,7 +288,7 @@ def deal_metrics_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def brand_dsp_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
-    return brand_views.brand_dsp_ranking(marts.brand_coverage(_src(spark, source_dir)))
+    return brand_views.brand_dsp_ranking(_brands(spark, source_dir))
 
 
 def brand_overview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -293,19 +300,19 @@ def brand_top_n(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def splice_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _splice(_src(spark, source_dir))
+    return _splice(spark, source_dir)
 
 
 def reactivation_targets(spark: SparkSession, source_dir: str) -> DataFrame:
-    return campaign_views.reactivation_targets(_splice(_src(spark, source_dir)), ["deal_name"])
+    return campaign_views.reactivation_targets(_splice(spark, source_dir), ["deal_name"])
 
 
 def reactivation_by_dsp(spark: SparkSession, source_dir: str) -> DataFrame:
-    return campaign_views.reactivation_by_dsp(_splice(_src(spark, source_dir)))
+    return campaign_views.reactivation_by_dsp(_splice(spark, source_dir))
 
 
 def reactivation_followup(spark: SparkSession, source_dir: str) -> DataFrame:
-    splice = _splice(_src(spark, source_dir))
+    splice = _splice(spark, source_dir)
     return campaign_views.reactivation_followup(splice, campaign_views.reactivation_targets(splice))
 
 
@@ -314,13 +321,11 @@ def reactivation_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def new_deal_tracker(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = _src(spark, source_dir)
-    return campaign_views.new_deal_tracker(marts.new_deals(src), marts.new_deal_daily(src), ["dsp_group_name"])
+    return campaign_views.new_deal_tracker(*_new_deals(spark, source_dir), ["dsp_group_name"])
 
 
 def new_deal_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = _src(spark, source_dir)
-    return campaign_views.new_deal_cohort(marts.new_deals(src), marts.new_deal_daily(src), dt.date(2026, 8, 1))
+    return campaign_views.new_deal_cohort(*_new_deals(spark, source_dir), dt.date(2026, 8, 1))
 
 
 def new_deal_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -328,28 +333,26 @@ def new_deal_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def new_deal_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = _src(spark, source_dir)
-    return campaign_views.new_deal_trend(marts.new_deals(src), marts.new_deal_daily(src), ["dsp_group_name"])
+    return campaign_views.new_deal_trend(*_new_deals(spark, source_dir), ["dsp_group_name"])
 
 
 def period_axis(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = _src(spark, source_dir)
-    return report_views.period_axis(marts.commercial_activity(src), marts.consolidated_deals(src), marts.open_auction(src),
-                                    _splice(src), marts.new_deals(src), marts.new_deal_daily(src))
+    """The axes, read from the stored marts."""
+    commercial, deals, oa, baseline, followup, new, daily = _stored(
+        spark, source_dir, "commercial_activity", "consolidated_deals", "open_auction", "monthly_baseline", "monthly_followup", "new_deals", "new_deal_daily")
+    return report_views.period_axis(commercial, deals, oa, campaign_views.splice_monthly(baseline, followup), new, daily)
 
 
 def view_search(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = _src(spark, source_dir)
-    # The view with its totals only: these don't depend on the quarters shown.
-    oa = marts.open_auction(src)
-    return report_views.view_search([" TRAVEL ", "00001"], deal_views.open_auction_overview(oa, oa), marts.brand_coverage(src),
-                                    campaign_views.reactivation_targets(_splice(src)), marts.new_deals(src))
+    oa, deals, brands, new = _stored(spark, source_dir, "open_auction", "consolidated_deals", "brand_coverage", "new_deals")
+    targets = campaign_views.reactivation_targets(_splice(spark, source_dir))
+    return report_views.view_search([" TRAVEL ", "00001"], deal_views.open_auction_overview(oa, deals), brands, targets, new)
 
 
 def facet_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = _src(spark, source_dir)
-    return report_views.facet_values(marts.commercial_activity(src), marts.consolidated_deals(src), marts.open_auction(src),
-                                     marts.brand_coverage(src), _splice(src), marts.new_deals(src))
+    commercial, deals, oa, brands, new = _stored(
+        spark, source_dir, "commercial_activity", "consolidated_deals", "open_auction", "brand_coverage", "new_deals")
+    return report_views.facet_values(commercial, deals, oa, brands, _splice(spark, source_dir), new)
 
 
 # Stored builds, snapshots and refreshes.

@@ -165,6 +165,17 @@ def load_marts(spark: SparkSession, store: str) -> tuple[dict[str, DataFrame], d
     return {n: read_mart(spark, path, n).drop("as_of") for n in MART_BUILDERS}, as_of
 
 
+def stored_marts(src: Sources, store: str, names: list[str], cal: Calendar = DEFAULT) -> dict[str, DataFrame]:
+    """Marts for views, each computed once for a build date and state of the source files and then read from the store."""
+    out = {}
+    for name in names:
+        kept = f"{store}/{cal.as_of.isoformat()}-{src.version()}/{name}"
+        if not newest_release(src.spark, kept):
+            report_build(src, kept, cal, [name])
+        out[name] = read_mart(src.spark, current_build(src.spark, kept)[0], name).drop("as_of")
+    return out
+
+
 def _quarter_predicate(quarters: list[dt.date]):
     pred = F.lit(False)
     for q in quarters:

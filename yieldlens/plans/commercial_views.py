@@ -13,7 +13,7 @@ from yieldlens.config import DEFAULT
 from yieldlens.functions.cleaning import cents, fill_missing, fixed_text, percent_text, week_change
 from yieldlens.functions.periods import period_label, quarter_complete
 from yieldlens.operators.joins import join_null_safe
-from yieldlens.operators.ranking import page_bounds
+from yieldlens.operators.ranking import hierarchy_order, page_bounds
 from yieldlens.operators.rules import attach_line_rules, merged_line
 
 LEVELS = {0: "leaf", 1: "group", 6: "product", 7: "total"}
@@ -72,7 +72,8 @@ def commercial_pivot(commercial: DataFrame, line_rules: DataFrame, as_of: dt.dat
 
     Rows are DSP x connection x product leaves, a DSP-connection subtotal only
     when the group has more than one product, per-product totals and a grand
-    total; revenue and impressions are paired metric rows. Quarter labels mark
+    total; revenue and impressions are paired metric rows. DSPs come by revenue,
+    within them connections and within these products. Quarter labels mark
     the open quarter as pacing. The pivot columns are passed explicitly.
     """
     df = commercial
@@ -108,14 +109,21 @@ def commercial_pivot(commercial: DataFrame, line_rules: DataFrame, as_of: dt.dat
         F.col("business_line").asc_nulls_last(), "quarter").collect()
     ordered = list(dict.fromkeys(r["column"] for r in axis)) + ["total"]
     wide = long.groupBy("level", *keys, "metric").pivot("column", ordered).agg(F.first("value"))
-    return wide.select("level", *keys, "metric", *[F.col(f"`{c}`").cast("double").alias(c) for c in ordered])
+    # Rows of all DSPs together stand last, and a sum behind its products.
+    wide = wide.withColumn("_all", F.col("level").isin("product", "total")).withColumn(
+        "_size", F.when((F.col("metric") == "revenue") & F.col("level").isin("leaf", "product"), F.col("total")))
+    place = F.row_number().over(Window.orderBy(*hierarchy_order(["_all", *keys], "_size"), F.desc("metric")))
+    return wide.withColumn("_place", place).orderBy("_place").select("level", *keys, "metric", *[F.col(f"`{c}`").cast("double").alias(c) for c in ordered])
 
 
 WEEK_DIMS = ("business_line", "connection_type", "product_category", "dsp_group_name", "account")
 
 
 def weekly_change(weekly: DataFrame, dims: Sequence[str] = ("business_line",)) -> DataFrame:
-    """Current versus previous rolling week and change per dimension values, with one total row, also without any rows."""
+    """Current versus previous rolling week and change per dimension values, largest gain first.
+
+    The last row is the total, also without any other rows.
+    """
     dims = list(dict.fromkeys(dims))
     if not dims or any(d not in WEEK_DIMS for d in dims):
         raise ValueError(f"dims must be a non-empty subset of {WEEK_DIMS}")
@@ -127,10 +135,11 @@ def weekly_change(weekly: DataFrame, dims: Sequence[str] = ("business_line",)) -
     cur0 = F.coalesce(F.col("_cur"), F.lit(0))
     prev0 = F.coalesce(F.col("_prev"), F.lit(0))
     usd, pct = week_change(cur0, prev0)
-    return sets.select(
+    rows = sets.select(
         *dims, "is_total", cur0.cast("double").alias("current_week"),
         prev0.cast("double").alias("previous_week"), usd.alias("change_usd"), pct.alias("change_pct"),
     )
+    return rows.orderBy("is_total", F.desc("change_usd"), *[F.asc_nulls_last(d) for d in dims])
 
 
 def weekly_change_export(change: DataFrame, dims: Sequence[str] = ("business_line",)) -> DataFrame:

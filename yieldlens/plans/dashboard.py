@@ -62,6 +62,8 @@ def views(m: Mapping[str, DataFrame], line_rules: DataFrame, cal: Calendar = DEF
         "account_overview": lambda: deal_views.account_overview(s["consolidated_deals"], cal.vocab.curated_line),
         "period_variation": lambda: deal_views.period_variation(
             s["consolidated_deals"], cal.as_of, deal_views.axis_frame(m["consolidated_deals"])),
+        "account_variation": lambda: deal_views.account_variation(s["consolidated_deals"], cal.as_of, cal.vocab.curated_line),
+        "deal_revenue_bridge": lambda: deal_views.deal_revenue_bridge(s["consolidated_deals"], cal.as_of),
         "deal_overview": overview,
         "deal_metrics": lambda: deal_views.deal_metrics(s["consolidated_deals"]),
         "deal_head_tail": lambda: deal_views.deal_head_tail(s["consolidated_deals"]),

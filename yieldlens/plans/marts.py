@@ -10,8 +10,10 @@ such as one deal or DSP holding a large share of the rows.
 from __future__ import annotations
 
 import datetime as dt
+import operator
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -268,9 +270,20 @@ def weekly_revenue(src: Sources, cal: Calendar = DEFAULT, as_of: dt.date | None
 MONTHLY_KEYS = ["month", "business_line", "dsp_group_name", "account", "deal_name"]
 
 
-def _monthly_deal_revenue(src: Sources, period, cal: Calendar) -> DataFrame:
-    df = src.partner_ledger.filter(period).filter(F.col("business_line") != F.lit(cal.vocab.house_line))
-    agg = df.groupBy(
+def _baseline_range(cal: Calendar) -> Column:
+    return in_range("date", cal.baseline_from, cal.baseline_to, end_inclusive=True)
+
+
+def _followup_range(cal: Calendar) -> Column:
+    return in_range("date", cal.prior_from, cal.prior_to, end_inclusive=True) | (F.col("date") >= F.lit(cal.cutover))
+
+
+def _monthly_deal_revenue(src: Sources, cal: Calendar, *ranges: Column) -> DataFrame:
+    """Monthly revenue and ids per line, DSP, account and deal, on its own for each of the date ranges, in one pass."""
+    df = src.partner_ledger.filter(reduce(operator.or_, ranges)).filter(F.col("business_line") != F.lit(cal.vocab.house_line))
+    in_ranges = F.array_compact(F.array(*[F.when(r, F.lit(i)) for i, r in enumerate(ranges)]))
+    agg = df.withColumn("_range", F.explode(in_ranges) if len(ranges) > 1 else F.lit(0)).groupBy(
+        "_range",
         month_of("date").alias("month"),
         "business_line",
         fill_missing("dsp_group_name", ("",)).alias("dsp_group_name"),
@@ -285,13 +298,17 @@ def _monthly_deal_revenue(src: Sources, period, cal: Calendar) -> DataFrame:
 
 def monthly_baseline(src: Sources, cal: Calendar = DEFAULT) -> DataFrame:
     """Monthly ledger revenue and cleaned deal-id lists per line, DSP, account and deal over the baseline."""
-    return _monthly_deal_revenue(src, in_range("date", cal.baseline_from, cal.baseline_to, end_inclusive=True), cal)
+    return _monthly_deal_revenue(src, cal, _baseline_range(cal))
 
 
 def monthly_followup(src: Sources, cal: Calendar = DEFAULT) -> DataFrame:
     """The baseline shape over the prior-year comparison range and everything from the cutover on."""
-    period = in_range("date", cal.prior_from, cal.prior_to, end_inclusive=True) | (F.col("date") >= F.lit(cal.cutover))
-    return _monthly_deal_revenue(src, period, cal)
+    return _monthly_deal_revenue(src, cal, _followup_range(cal))
+
+
+def spliced_months(src: Sources, cal: Calendar = DEFAULT) -> DataFrame:
+    """The baseline and the follow-up months from the cutover on, as their splice has them, from one pass over the ledger."""
+    return _monthly_deal_revenue(src, cal, _baseline_range(cal), _followup_range(cal) & (month_of("date") >= F.lit(cal.cutover)))
 
 
 NEW_DEAL_COLUMNS = [

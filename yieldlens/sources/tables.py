@@ -76,6 +76,12 @@ class Sources:
     def line_rules(self) -> DataFrame:
         return self.table("line_rules")
 
+    def version(self) -> str:
+        """A short text that changes whenever a file of the source tables is added, removed or written anew."""
+        paths = [os.path.join(self.location, f"{name}.{self.fmt}") for name in SOURCE_SCHEMAS]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+        return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
     def restricted(self, predicate_by_table: dict[str, object]) -> "Sources":
         """A copy whose fact tables are filtered, e.g. to rows ingested before a cut-off.
 
