@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import pytest
@@ -169,15 +170,31 @@ def test_repeated_strings_are_removed_everywhere(table, crowd):
 def test_maximal_repeats_list_all_occurrences():
     texts = [b"-abcdefgh+", b"*abcdefgh=", b"/abcdef?"]
     suffixes, found = repeats.maximal_repeats(texts, 4)
-    groups = {size: sorted(s[2:] for s in suffixes[first:behind]) for size, first, behind in found}
+    groups = {size: sorted(map(tuple, suffixes[first:behind].tolist())) for size, first, behind in found}
     assert groups == {8: [(0, 1), (1, 1)], 6: [(0, 1), (1, 1), (2, 1)]}
 
 
 def test_rows_keep_their_columns_without_repeats(table):
-    docs = table([(1, "start " + "é" * 300), (2, "é" * 300 + " end"), (3, None)])
+    docs = table([(1, "start " + "é" * 300), (2, "é" * 300 + " end"), (3, None), (4, "\ufffd stays")])
     kept = repeats.drop_repeats(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id: (r.text, r.n_chars) for r in kept.collect()} == {1: ("start ", 6), 2: (" end", 4), 3: ("", 0)}
+    assert {r.doc_id: (r.text, r.n_chars) for r in kept.collect()} == {1: ("start ", 6), 2: (" end", 4), 3: ("", 0), 4: ("\ufffd stays", 7)}
+
+
+def test_very_long_texts_with_repeats(table):
+    run, other = "ab" * 2_000_000, "".join(random.Random(2).choices("abcdefgh", k=3_000_000))
+    found = repeats.remove_repeats(table([(1, run + "!"), (2, f"start {run[:500]}"), (3, other), (4, other[5:700])])).collect()
+    assert {r.row.doc_id: (r.text[:10], r.n_removed) for r in found} == {
+        1: ("!", 4_000_000), 2: ("start ", 500), 3: (other[:5] + other[700:705], 695), 4: ("", 695)}
+
+
+def test_long_runs_need_little_memory():
+    # One character a million times, and a text that repeats its whole self.
+    tracemalloc.start()
+    assert list(repeats.repeated_spans([b"a" * 1_000_000, b"", b"b" * 10], 400)) == [(0, 0, 1_000_000)]
+    assert tracemalloc.get_traced_memory()[1] < 500_000_000
+    tracemalloc.stop()
+    assert list(repeats.repeated_spans([b"xyz" + b"0123456789" * 50, b"0123456789" * 50], 400)) == [(0, 3, 503), (1, 0, 500)]
 
 
 def test_pipeline_removes_a_passage_of_51_words(table):

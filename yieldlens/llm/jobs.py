@@ -81,7 +81,7 @@ def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """What remains of every document without strings of 400 bytes that occur elsewhere."""
     return repeats.remove_repeats(documents(spark, source_dir)).select(
-        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "text"
     )
 
 
