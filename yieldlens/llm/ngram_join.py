@@ -11,9 +11,9 @@ node of a bucket is compared with the bucket's first and last node. Then only pa
 different classes are left to compare, so that no link between two classes is
 lost, while a group of very many variants of one text costs a comparison each.
 The links within the classes are counted afterwards, on the full sets.
-Before a pair leaves its bucket, one bit of every MinHash value is compared: two
-sets agree on (1 + similarity) / 2 of these bits, and pairs three standard
-deviations below that are not worth verifying.
+Before a pair leaves its bucket, a few bits of every MinHash value are compared.
+Two sets differ in about (1 - similarity) of the values, and pairs that differ in
+three standard deviations more are not worth verifying.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ from yieldlens.session import materialize
 BLOCK = 1 << 15
 #: Sets compared with as many others at once, and n-grams per step of that.
 TILE, COLUMNS = 256, 2048
+#: Bits kept of every MinHash value; different values look equal in one of 2^BITS cases.
+BITS = 4
 #: Blocks that a class is dealt into for the sake of speed, and n-grams from which it needs another one.
 MOST_BLOCKS, HELD_GRAMS = 32, 4_000_000
 
@@ -84,14 +87,23 @@ def ngram_sets(words: pa.ListArray, n: int) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(found) if found else np.empty(0, np.uint64)), bounds
 
 
+def sketch_words(hashes: int) -> int:
+    """64-bit numbers that hold one bit of every MinHash value."""
+    return -(-hashes // 64)
+
+
 def band_hashes(grams: np.ndarray, bounds: np.ndarray, bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """One hash per text and band over its MinHash values, and one bit of each value; texts must not be empty."""
+    """One hash per text and band over its MinHash values, and ``BITS`` bits of each value; texts must not be empty.
+
+    The first bits of all values stand together in whole 64-bit numbers, then the second ones, and so on.
+    """
     chance = np.random.default_rng(7)
     factors = chance.integers(0, 1 << 31, bands * rows, np.uint32) * np.uint32(2) + np.uint32(1)
     masks = chance.integers(0, 1 << 32, bands * rows, np.uint32)
     short = (grams >> np.uint64(32)).astype(np.uint32)
     out = np.empty((len(bounds) - 1, bands), np.uint64)
-    bits = np.zeros((len(out), -(-bands * rows // 64) * 64), bool)
+    width = sketch_words(bands * rows) * 64
+    bits = np.zeros((len(out), BITS * width), bool)
     at = 0
     while at < len(out):
         to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + BLOCK, "right")) - 1)
@@ -100,8 +112,10 @@ def band_hashes(grams: np.ndarray, bounds: np.ndarray, bands: int, rows: int) ->
             mixed = np.full(to - at, band + 1, np.uint64)
             for k in range(band * rows, (band + 1) * rows):
                 least = np.minimum.reduceat((part ^ masks[k]) * factors[k], starts)
-                # The low bit of a product with an odd factor is that of the n-gram's hash, so the bit comes from the top of another product.
-                bits[at:to, k] = (least ^ least >> np.uint32(15)) * np.uint32(0x2C1B3C6D) >> np.uint32(31)
+                # The low bits of a product with an odd factor are those of the n-gram's hash, so the bits come from the top of another product.
+                top = (least ^ least >> np.uint32(15)) * np.uint32(0x2C1B3C6D)
+                for bit in range(BITS):
+                    bits[at:to, bit * width + k] = top >> np.uint32(31 - bit) & np.uint32(1)
                 mixed = (mixed ^ least) * np.uint64(0x9E3779B97F4A7C15)
                 mixed ^= mixed >> np.uint64(29)
             out[at:to, band] = mixed
@@ -191,12 +205,16 @@ def similar_texts(docs: DataFrame, n: int, similarity: float, recall: float) ->
     def described(rows: DataFrame, column: str, name: str) -> DataFrame:
         return rows.join(known.select(F.col("node").alias(column), F.col("it").alias(name)), column)
 
-    hashes = bands * rows
-    most_bits = hashes * (1 - similarity) / 2 + 3 * math.sqrt(hashes * (1 - similarity**2) / 4)
+    hashes, width = bands * rows, sketch_words(bands * rows)
+    share = (1 - similarity) * (1 - 0.5**BITS)
+    most_differ = hashes * share + 3 * math.sqrt(hashes * share * (1 - share))
 
     def worth_verifying(x: Column, y: Column) -> Column:
-        differ = sum((F.bit_count(x["sketch"][k].bitwiseXOR(y["sketch"][k])) for k in range(-(-hashes // 64))), F.lit(0))
-        return (F.least(x["size"], y["size"]) >= similarity * F.greatest(x["size"], y["size"])) & (differ <= most_bits)
+        def unequal(k: int) -> Column:
+            return reduce(Column.bitwiseOR, (x["sketch"][bit * width + k].bitwiseXOR(y["sketch"][bit * width + k]) for bit in range(BITS)))
+
+        differ = sum((F.bit_count(unequal(k)) for k in range(width)), F.lit(0))
+        return (F.least(x["size"], y["size"]) >= similarity * F.greatest(x["size"], y["size"])) & (differ <= most_differ)
 
     def with_end(end: str) -> DataFrame:
         met = meeting.where(F.col("node") != F.col(end)).select(F.least("node", end).alias("a"), F.greatest("node", end).alias("b"))
