@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -110,3 +111,28 @@ def test_plan_uses_every_length_and_fills_exactly():
     assert sum(times for _, times in plan) == 3
     used = {length: sum(times * group.count(length) for group, times in plan) for length in counts}
     assert used == counts and all(sum(group) <= 10 for group, _ in plan)
+
+
+def best_fit(lengths: list[int], capacity: int) -> int:
+    """Sequences that plain best fit needs, longest piece first."""
+    rooms: list[int] = []
+    for length in sorted(lengths, reverse=True):
+        fits = [r for r in rooms if r >= length]
+        if fits:
+            rooms.remove(min(fits))
+        rooms.append((min(fits) if fits else capacity) - length)
+    return len(rooms)
+
+
+def test_never_more_sequences_than_plain_best_fit():
+    chance = random.Random(8)
+    for _ in range(150):
+        capacity = chance.choice([10, 100, 1024])
+        lengths = [min(capacity, int(chance.lognormvariate(0, 1) * capacity / chance.randint(2, 9)) + 1) for _ in range(chance.randint(1, 200))]
+        plan = packing.plan_packing(Counter(lengths), capacity)
+        used = Counter()
+        for group, times in plan:
+            assert sum(group) <= capacity
+            used.update({length: n * times for length, n in Counter(group).items()})
+        assert used == Counter(lengths)
+        assert sum(times for _, times in plan) <= best_fit(lengths, capacity)

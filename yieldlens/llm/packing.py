@@ -2,10 +2,10 @@
 
 Only the lengths matter for who fits with whom, and there are no more distinct
 lengths than a sequence has tokens. The packing is therefore decided on a table
-of counts per length: for each length, from the longest down, look up one, two
-or three available lengths that fill its sequence exactly, and take as many such
-combinations at once as their counts allow. What finds no exact partner is
-packed best-fit. The pieces then take their places by their rank among all
+of counts per length: for each length, from the longest down, an index of sums
+gives one, two or three available lengths that fill its sequence exactly, and as
+many such combinations are taken at once as their counts allow. What finds no
+exact partner is packed best-fit, with the short pieces that were held back. The pieces then take their places by their rank among all
 pieces of their length, which a salted window computes without a hot group.
 """
 
@@ -55,43 +55,65 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECE_SCHEMA)
 
 
-def exact_filling(gap: int, left: np.ndarray) -> tuple[int, ...]:
-    """One, two or three available lengths that sum to ``gap``, longest first; empty if none do."""
-
-    def pair(total: int, most: int) -> tuple[int, ...]:
-        longer = np.arange(min(total - 1, most), (total - 1) // 2, -1)
-        fits = np.flatnonzero((left[longer] > 0) & (left[total - longer] > (longer * 2 == total)))
-        return (int(longer[fits[0]]), int(total - longer[fits[0]])) if len(fits) else ()
-
-    if left[gap]:
-        return (gap,)
-    if found := pair(gap, gap):
-        return found
-    for a in np.flatnonzero(left[: gap - 1])[::-1].tolist():
-        if 3 * a < gap:
-            break
-        left[a] -= 1
-        found = pair(gap - a, a)
-        left[a] += 1
-        if found:
-            return (a, *found)
-    return ()
+class Fillings:
+    """Available lengths, alone and in twos and threes, by what they sum up to.
 
+    ``left`` has the number of pieces of each length and only shrinks, so a
+    length that cannot lead a triple of some sum any more is not tried again.
+    """
 
-def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
-    """Combinations of lengths and how many sequences hold each of them."""
+    def __init__(self, left: np.ndarray):
+        self.left = left
+        self.lengths = np.flatnonzero(left)
+        longer, shorter = (self.lengths[::-1][i] for i in np.triu_indices(len(self.lengths)))
+        order = np.argsort(longer + shorter, kind="stable")
+        self.longer, self.shorter = longer[order], shorter[order]
+        self.starts = np.searchsorted(self.longer + self.shorter, np.arange(len(left) + 1))
+        self.leads: dict[int, list[int]] = {}
+
+    def pair(self, total: int) -> tuple[int, ...]:
+        at = slice(self.starts[total], self.starts[total + 1])
+        a, b = self.longer[at], self.shorter[at]
+        fits = np.flatnonzero((self.left[a] > 0) & (self.left[b] > (a == b)))
+        return (int(a[fits[0]]), int(b[fits[0]])) if len(fits) else ()
+
+    def find(self, gap: int) -> tuple[int, ...]:
+        """One, two or three available lengths that sum to ``gap``, as long as possible; empty if none do."""
+        if self.left[gap]:
+            return (gap,)
+        if found := self.pair(gap):
+            return found
+        leads = self.leads.setdefault(gap, [a for a in self.lengths.tolist() if 3 * a >= gap > a + 1])
+        while leads:
+            a = leads[-1]
+            if self.left[a]:
+                self.left[a] -= 1
+                found = self.pair(gap - a)
+                self.left[a] += 1
+                if found:
+                    return (a, *found)
+            leads.pop()
+        return ()
+
+
+Plan = list[tuple[tuple[int, ...], int]]
+
+
+def fill_exactly(counts: dict[int, int], capacity: int, least: int) -> tuple[Plan, dict[int, int]]:
+    """Combinations of lengths from ``least`` on that fill sequences exactly, and the counts of what is left over."""
     left = np.zeros(capacity + 1, np.int64)
+    rest = {length: n for length, n in counts.items() if length < least}
     for length, n in counts.items():
-        left[length] = n
-    plan: list[tuple[tuple[int, ...], int]] = []
-    rest: list[tuple[int, int]] = []
-    for length in range(capacity, 0, -1):
+        left[length] = n if length >= least else 0
+    fillings = Fillings(left)
+    plan: Plan = []
+    for length in range(capacity, least - 1, -1):
         while left[length]:
             left[length] -= 1
-            filling = exact_filling(capacity - length, left) if length < capacity else ()
+            filling = fillings.find(capacity - length) if length < capacity else ()
             left[length] += 1
             if not filling and length < capacity:
-                rest.append((length, int(left[length])))
+                rest[length] = int(left[length])
                 left[length] = 0
                 break
             group = (length, *filling)
@@ -99,10 +121,14 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int,
             for x in group:
                 left[x] -= times
             plan.append((group, times))
+    return plan, rest
+
 
-    # Best fit, longest first: open sequences are kept by the room they have left.
-    room: dict[int, list[tuple[tuple[int, ...], int]]] = defaultdict(list)
-    for length, n in rest:
+def fit_best(counts: dict[int, int], capacity: int) -> Plan:
+    """Best fit, longest first: each piece goes where it leaves the least room."""
+    # Open sequences are kept by the room they have left.
+    room: dict[int, Plan] = defaultdict(list)
+    for length, n in sorted(counts.items(), reverse=True):
         while n:
             best = min((r for r, held in room.items() if r >= length and held), default=None)
             if best is None:
@@ -118,7 +144,22 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int,
                 times = n
             room[best - length].append(((*group, length), times))
             n -= times
-    return plan + [x for held in room.values() for x in held]
+    return [x for held in room.values() for x in held]
+
+
+def plan_packing(counts: dict[int, int], capacity: int) -> Plan:
+    """Combinations of lengths and how many sequences hold each of them.
+
+    Short pieces are worth most at the end, for gaps that nothing fills exactly.
+    How short they must be to be held back depends on the lengths. So the plan is
+    made for several limits, which takes no more than the counts, and the one with
+    the fewest sequences is taken. The last limit leaves everything to the best fit.
+    """
+    plans = []
+    for part in (0, 1 / 32, 1 / 16, 1 / 8, 3 / 16, 1 / 4, 3 / 8, 1 / 2):
+        exact, rest = fill_exactly(counts, capacity, int(capacity * part) + 1)
+        plans.append(exact + fit_best(rest, capacity))
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
 
 
 def pack(pieces: DataFrame, capacity: int = 1024, group_rows: int = 1_000_000) -> DataFrame:
