@@ -27,12 +27,12 @@ from yieldlens.session import materialize
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end_id: int = 2, with_ids: bool = True) -> DataFrame:
     """Pieces of at most ``capacity`` tokens of every document, each document ended by ``end_id``.
 
     A longer document is cut so that only its first piece may be short. A null
     text is empty and still has its end token. ``ids`` holds unsigned 32-bit
-    little-endian integers.
+    little-endian integers, or null where only lengths and checksums are wanted.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,7 +47,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, end
                     cuts = [0, *range((total - 1) % capacity + 1, total + 1, capacity)]
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
                         part = ids[4 * a : 4 * b]
-                        rows.append((doc_id, k, a, b - a, zlib.crc32(part), part))
+                        rows.append((doc_id, k, a, b - a, zlib.crc32(part), part if with_ids else None))
                 kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
@@ -216,4 +216,4 @@ def pack(pieces: DataFrame, capacity: int = 1024, group_rows: int = 1_000_000) -
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024) -> DataFrame:
     """A place for every piece of every document. The lengths are stored once; the ids are not."""
-    return pack(materialize(token_pieces(docs, tokenizer_path, capacity).drop("ids")), capacity)
+    return pack(materialize(token_pieces(docs, tokenizer_path, capacity, with_ids=False).drop("ids")), capacity)

@@ -31,7 +31,7 @@ GRAM = 32
 #: Bytes of text hashed at once, and bytes of stretches searched with one suffix array.
 BLOCK_BYTES, SEARCH_BYTES = 4_000_000, 500_000
 #: Bytes of different stretches up to which a bucket is searched.
-MOST_BYTES = 3_000_000
+MOST_BYTES = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
