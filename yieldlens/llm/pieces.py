@@ -87,7 +87,8 @@ class PieceEncoder:
 
     def _learn(self, known: dict[str, bytes], wanted: set[str], prefix: str) -> None:
         words = self.words
-        for piece in wanted - known.keys():
+        # Not a difference of sets, which would go through everything that is known.
+        for piece in [p for p in wanted if p not in known]:
             found = []
             for word in split_words(prefix + piece) if prefix + piece else ():
                 if word not in words:

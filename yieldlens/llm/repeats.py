@@ -29,7 +29,9 @@ from yieldlens.session import store_path
 
 GRAM = 32
 #: Bytes of text hashed at once, and bytes of stretches searched with one suffix array.
-BLOCK_BYTES, SEARCH_BYTES = 4_000_000, 500_000
+BLOCK_BYTES, SEARCH_BYTES = 2_000_000, 500_000
+#: Texts that a worker puts together at once.
+BLOCK_ROWS = 1000
 #: Bytes of different stretches up to which a bucket is searched.
 MOST_BYTES = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -329,7 +331,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, crowd: int = 5000) -> Dat
     by_row = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, BLOCK_ROWS) for whole in batches for at in range(0, whole.num_rows, BLOCK_ROWS)):
             out = []
             for data, found in zip(batch.column(1), batch.column(2), strict=True):
                 data, at, runs, kept = data.as_py(), 0, 0, []
