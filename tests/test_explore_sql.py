@@ -16,6 +16,7 @@ QUERIES = {
     "all_dsp_table": explore.all_dsp_table,
     "time_evolution_chart": explore.time_evolution_chart,
     "time_evolution_table": explore.time_evolution_table,
+    "channel_concentration": explore.channel_concentration,
     "bidder_lookup_conflicts": checks.bidder_lookup_conflicts,
     "correction_quarters": checks.correction_quarters,
     "deal_lifecycle": checks.deal_lifecycle,

@@ -135,6 +135,10 @@ def time_evolution_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore.time_evolution_table(_src(spark, source_dir), cap=EVOLUTION_ROWS)
 
 
+def channel_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return explore.channel_concentration(_src(spark, source_dir))
+
+
 def bidder_lookup_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.bidder_lookup_conflicts(_src(spark, source_dir))
 
