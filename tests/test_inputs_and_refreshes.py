@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from yieldlens.config import DEFAULT
 from yieldlens.operators.rules import attach_product_line
-from yieldlens.plans import builds, commercial_views, deal_views, details, marts
+from yieldlens.plans import builds, checks, commercial_views, deal_views, details, marts
 from yieldlens.sources.tables import Sources
 
 
@@ -93,3 +95,31 @@ def test_marts_without_rows_keep_their_schema(spark, src, tmp_path):
     path, _ = builds.current_build(spark, str(tmp_path))
     stored = spark.read.parquet(f"{path}/open_auction")
     assert stored.count() == 0 and "rev_gross" in stored.columns
+
+
+def test_source_audit(spark, tmp_path):
+    # Made-up ledger: a row loaded three times, and a second quarter without any rows.
+    base = spark.read.parquet(f"{data_dir('sf0.001')}/partner_ledger.parquet").filter("revenue = revenue").dropDuplicates(["date"])
+    first = base.filter("date between '2025-01-05' and '2025-03-31'")
+    twice = first.orderBy("date").limit(1)
+    later = base.filter("date between '2025-07-01' and '2025-07-03'")
+    late = twice.withColumn("ingested_at", F.lit("2026-01-01 00:00:00").cast(twice.schema["ingested_at"].dataType))
+    reduce(DataFrame.unionByName, [first, twice, late, later]).write.parquet(f"{tmp_path}/partner_ledger.parquet")
+    found = [tuple(r) for r in checks.source_audit(Sources(spark, str(tmp_path)), f"{tmp_path}/out", ["partner_ledger"]).orderBy("quarter").collect()]
+    days = first.count()
+    begin = first.agg(F.min("date")).first()[0]
+    added = round(2 * float(twice.first().revenue) + 1e-9, 2)
+    assert found == [
+        ("partner_ledger", dt.date(2025, 1, 1), days + 2, 2, pytest.approx(added, abs=0.011), (dt.date(2025, 3, 31) - begin).days + 1 - days),
+        ("partner_ledger", dt.date(2025, 4, 1), 0, 0, 0.0, 91),
+        ("partner_ledger", dt.date(2025, 7, 1), later.count(), 0, 0.0, (later.agg(F.max("date")).first()[0] - dt.date(2025, 7, 1)).days + 1 - later.count())]
+    assert [r.copies for r in spark.read.parquet(f"{tmp_path}/out/partner_ledger").collect()] == [3]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_source_audit_counts_every_surplus_row(spark, tmp_path, folder):
+    found = checks.source_audit(Sources(spark, data_dir(folder)), f"{tmp_path}/out").groupBy("table_name").agg(F.sum("rows"), F.sum("repeated_rows")).collect()
+    for name, rows, repeated in found:
+        table = Sources(spark, data_dir(folder)).table(name)
+        assert (rows, rows - repeated) == (table.count(), table.drop("ingested_at").distinct().count())
+    assert len(found) == 4

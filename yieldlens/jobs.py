@@ -159,6 +159,10 @@ def build_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.build_changes(_src(spark, source_dir))
 
 
+def source_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.source_audit(_src(spark, source_dir), report_store(spark, source_dir, "repeated-rows"))
+
+
 def deal_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.deal_lifecycle(_src(spark, source_dir))
 

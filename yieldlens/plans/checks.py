@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yieldlens.functions.cleaning import money, usd_from_thousandths
+from yieldlens.functions.cleaning import count_or_zero, money, usd_from_thousandths
 from yieldlens.functions.periods import quarter_of
 from yieldlens.operators.rules import attach_bidder_lookup, attach_channel_rules, attach_product_line, resolve_dsp
 from yieldlens.plans.marts import consolidated_deals, deal_history
@@ -156,3 +156,38 @@ def build_changes(src: Sources, since: dt.datetime = DEFAULT_SINCE) -> DataFrame
     earlier = src.restricted({t: F.col("ingested_at") < ntz(since) for t in ("partner_ledger", "bid_responses")})
     keys = ["quarter", "advertiser", "business_line", "channel_id", "account", "ad_name", "deal_id"]
     return mart_changes(consolidated_deals(earlier), consolidated_deals(src), keys, ["rev_gross", "impressions", "outgoing_bids"], "rev_gross")
+
+
+def repeated_rows(rows: DataFrame) -> DataFrame:
+    """Rows of a fact table that were loaded more than once, each once with its number of ``copies``.
+
+    Rows are the same if all columns but the time of arrival agree, NULL with NULL.
+    """
+    same = [c for c in rows.columns if c != "ingested_at"]
+    return rows.groupBy(*same).agg(F.count("*").alias("copies")).filter("copies > 1")
+
+
+def source_audit(src: Sources, folder: str, tables=FACT_TABLES) -> DataFrame:
+    """Per fact table and quarter: rows, those loaded more than once with the revenue they add, and days without data.
+
+    The repeated rows of each table are stored under ``folder`` for review.
+    Quarters between a table's first and last date appear also without rows.
+    """
+    parts = []
+    for t in tables:
+        repeated_rows(src.table(t)).write.mode("overwrite").parquet(f"{folder}/{t}")
+        surplus = F.col("copies") - 1
+        again = src.spark.read.parquet(f"{folder}/{t}").groupBy(quarter_of("date").alias("quarter")).agg(
+            F.sum(surplus).alias("repeated_rows"), F.sum(FACT_REVENUE[t]() * surplus).alias("_rev"))
+        # One row per date.
+        days = materialize(src.table(t).groupBy("date").agg(F.count("*").alias("n")))
+        span = days.agg(F.min("date").alias("first"), F.max("date").alias("last")).filter("first is not null")
+        quarters = span.select("*", F.explode(F.sequence(quarter_of("first"), quarter_of("last"), F.expr("interval 3 months"))).alias("quarter"))
+        filled = days.groupBy(quarter_of("date").alias("quarter")).agg(F.sum("n").alias("rows"), F.count("*").alias("_days"))
+        length = F.date_diff(F.least("last", F.date_sub(F.add_months("quarter", 3), 1)), F.greatest("first", "quarter")) + 1
+        parts.append(quarters.join(filled, "quarter", "left").join(again, "quarter", "left").select(
+            F.lit(t).alias("table_name"), "quarter",
+            count_or_zero("rows").alias("rows"), count_or_zero("repeated_rows").alias("repeated_rows"),
+            money(F.coalesce("_rev", F.lit(0))).alias("repeated_revenue"),
+            (length - F.coalesce("_days", F.lit(0))).cast("long").alias("missing_days")))
+    return reduce(DataFrame.unionByName, parts)
