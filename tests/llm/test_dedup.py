@@ -38,6 +38,14 @@ def test_one_whole_row_stays_of_equal_texts(table, tmp_path):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 4, 5, 6, 7, 8]
 
 
+def test_only_texts_with_a_copy_are_moved(table, tmp_path):
+    chance = random.Random(5)
+    texts = ["".join(chance.choices("abcdefgh", k=20_000)) for _ in range(50)]
+    found = exact_index.exact_groups(table([*enumerate(texts), (100, texts[0].upper())]), f"{tmp_path}/index")
+    assert sum(f.stat().st_size for f in (tmp_path / "index").iterdir()) < 50_000
+    assert {r.doc_id: r.keep_id for r in found.collect()} == {**{i: i for i in range(1, 50)}, 0: 100, 100: 100}
+
+
 def test_directory_splits_only_overfull_buckets():
     # Two bits of key: 30 texts begin with 1, of which 20 with 11.
     assert exact_index.split_directory({0: 3, 2: 10, 3: 20}, 20, bits=2) == [0, 0, 1, 2]
