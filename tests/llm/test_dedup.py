@@ -46,6 +46,13 @@ def test_only_texts_with_a_copy_are_moved(table, tmp_path):
     assert {r.doc_id: r.keep_id for r in found.collect()} == {**{i: i for i in range(1, 50)}, 0: 100, 100: 100}
 
 
+def test_rows_stay_in_place_without_their_copies(table, tmp_path, capsys):
+    kept = exact_index.keep_one(table([(1, "same text"), (2, "Same text"), (3, "other text")]), f"{tmp_path}/index")
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 3]
+
+
 def test_directory_splits_only_overfull_buckets():
     # Two bits of key: 30 texts begin with 1, of which 20 with 11.
     assert exact_index.split_directory({0: 3, 2: 10, 3: 20}, 20, bits=2) == [0, 0, 1, 2]
