@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -51,6 +52,14 @@ def test_encoding_round_trip(table, rows, bpe_path):
     assert sorted(map(repr, ((r.doc_id, r.text) for r in decoded))) == sorted(repr((i, t or "")) for i, t in rows)
 
 
+def test_lists_of_ids_decode_as_in_the_library(bpe_path, odd_texts):
+    # Cut in the middle of characters, with a missing list and an empty one.
+    lists = [ids[1:-1] for ids in library_ids(bpe_path, odd_texts[:500])] + [None, []]
+    library = Tokenizer.from_file(bpe_path)
+    found = segment_bpe.load(bpe_path)[0].decode(pa.array(lists, pa.list_(pa.int32())).slice(3))
+    assert found.to_pylist() == [library.decode(ids or [], skip_special_tokens=False) for ids in lists[3:]]
+
+
 def test_counts_equal_the_model(table, rows):
     path = tokenizer_file("piece_bpe_32k.model")
     model = SentencePieceProcessor(model_file=path)
