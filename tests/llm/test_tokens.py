@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -13,7 +14,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from yieldlens.llm import packing, segment_bpe, token_counts, token_files
+from yieldlens.llm import packing, pieces, segment_bpe, token_counts, token_files
 from yieldlens.llm.pieces import library_encoder, text_blocks, tokenizer_file
 
 PARTS = ["a", "b", "word", " ", "  ", "\n", "\t", "'s", "'re", "é", "<|endoftext|>", "12", "\x1c", "\x85", "▁", "日本", "!", "　", "́", "😀", "\x00"]
@@ -46,6 +47,19 @@ def test_pieces_give_the_ids_of_whole_texts(encoder, bpe_path, odd_texts):
     assert found == library_ids(bpe_path, odd_texts)
 
 
+def test_an_idle_encoder_forgets_what_it_remembered(bpe_path, monkeypatch):
+    monkeypatch.setattr(pieces, "IDLE_SECONDS", 0.05, raising=False)
+    known = library_encoder(bpe_path)
+    encoder = pieces.PieceEncoder(known.encode_word, pieces.special_ids(bpe_path))
+    texts = ["some words, and some more", "word<|endoftext|>words"]
+    first = encoder.encode(texts)
+    until = time.monotonic() + 10
+    while (encoder.words or encoder.heads or encoder.tails) and time.monotonic() < until:
+        time.sleep(0.02)
+    assert not (encoder.words or encoder.heads or encoder.tails)
+    assert encoder.encode(texts) == first
+
+
 def test_encoding_round_trip(table, rows, bpe_path):
     encoded = segment_bpe.encode_documents(table(rows), bpe_path)
     decoded = segment_bpe.decode_documents(encoded, bpe_path).collect()
